@@ -108,6 +108,14 @@ class VersionStore:
         data = json.loads("\n".join(lines))
         return Commit(int(data["version"]), data["attempt"], data.get("meta", {}))
 
+    def history(self) -> list[Commit]:
+        """The newest commit of every committed version, in version order."""
+        out: list[Commit] = []
+        versions = sorted({int(n[1:10]) for n in self.commits()})
+        for v in versions:
+            out.append(self.latest(at_most=v))
+        return out
+
     def read(self, part: str, commit: Commit | None = None) -> DataFrame:
         """Read ``part`` of a commit (the newest by default)."""
         commit = commit or self.latest()
