@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.cleanse import clean_column, clean_columns, compare_rules, register_sql, rule_problems_frame
+from tablesync.functions.cleanse import clean_column, compare_rules, register_sql, rule_problems_frame
+from tablesync.functions.cleanse import clean_columns as cleanse_columns
 from tablesync.plans.common import latest_source
 from tablesync.session import job_folder
 from tablesync.sources.snapshot import read_table
@@ -22,10 +23,10 @@ def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contact_address")
 
 
-def clean_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address line, city and country with the default rule: printable ASCII only."""
     cols = ["address_line", "city", "country"]
-    return clean_columns(_addresses(spark, data_dir).select(*ADDRESS_KEYS, *cols), cols)
+    return cleanse_columns(_addresses(spark, data_dir).select(*ADDRESS_KEYS, *cols), cols)
 
 
 def clean_keep_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def clean_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address rows whose raw line contains 'Suite', raw beside cleansed."""
     rows = _addresses(spark, data_dir).where(F.instr(F.col("address_line"), "Suite") > 0)
-    return clean_columns(rows.select(*ADDRESS_KEYS, "address_line"), ["address_line"], ":print:", "KEEP STRIP", suffix="_clean")
+    return cleanse_columns(rows.select(*ADDRESS_KEYS, "address_line"), ["address_line"], ":print:", "KEEP STRIP", suffix="_clean")
 
 
 def clean_rules_validation(spark: SparkSession, data_dir: str) -> DataFrame:
