@@ -12,10 +12,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-SNAPSHOT_SCHEMA = StructType.fromDDL(
-    "load_no INT, sk BIGINT, first_name STRING, last_name STRING, email STRING, extracted_at TIMESTAMP_NTZ"
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+SNAPSHOT_SCHEMA = StructType(
+    [
+        StructField("load_no", IntegerType()),
+        StructField("sk", LongType()),
+        StructField("first_name", StringType()),
+        StructField("last_name", StringType()),
+        StructField("email", StringType()),
+        StructField("extracted_at", TimestampNTZType()),
+    ]
 )
 LOAD_COLUMNS = ["sk", "first_name", "last_name", "email"]
 
