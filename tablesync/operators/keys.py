@@ -33,6 +33,16 @@ def assign_keys(
     ``order_by`` should be a total order over the rows (rows that tie on it
     must be interchangeable).  The result is globally sorted by the new key.
     """
+    return assign_keys_counted(df, order_by, start, name)[0]
+
+
+def assign_keys_counted(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    start: int = 0,
+    name: str = "sk",
+) -> tuple[DataFrame, int]:
+    """:func:`assign_keys` that also returns how many keys it handed out."""
     spark = df.sparkSession
     checkpoint_root(spark)
     ordered = (
@@ -51,8 +61,9 @@ def assign_keys(
         running += n
     base = F.broadcast(spark.createDataFrame(bases, f"{_PART} int, _ks_base long"))
     offset = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    return (
+    keyed = (
         ordered.join(base, _PART)
         .withColumn(name, F.col("_ks_base") + offset + F.lit(1))
         .drop(_PART, _POS, "_ks_base")
     )
+    return keyed, running - start

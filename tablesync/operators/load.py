@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.compare import change_test, fold_case_rtrim
 from tablesync.functions.fingerprint import fingerprint
-from tablesync.operators.keys import assign_keys
+from tablesync.operators.keys import assign_keys_counted
 
 INSERT, UPDATE, REVIVE, SAME, MISSING, AMBIGUOUS = "INSERT", "UPDATE", "REVIVE", "SAME", "MISSING", "AMBIGUOUS"
 
@@ -281,7 +281,7 @@ def sync_table(
     case = F.col("_case")
 
     new_rows = rows.where(case == INSERT).select("s.*")
-    keyed = assign_keys(
+    keyed, n_new = assign_keys_counted(
         new_rows, [F.col(source_id).asc_nulls_first(), *[F.col(t).asc_nulls_first() for t in tracked]],
         start=start, name="_new_key",
     )
@@ -312,7 +312,7 @@ def sync_table(
         out = existing.unionByName(multi.select(*target_cols)).unionByName(inserted)
     else:
         out = inserted
-    next_mark = start + new_rows.count()
+    next_mark = start + n_new
 
     changes = rows.where(case.isin(INSERT, UPDATE, REVIVE, MISSING)).select(
         F.when(case == MISSING, F.lit("DELETE")).when(case == INSERT, F.lit("INSERT")).otherwise(F.lit("UPDATE")).alias("action"),

@@ -20,9 +20,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.operators.keys import assign_keys
+from tablesync.operators.keys import assign_keys, assign_keys_counted
 from tablesync.operators.load import (
-    AMBIGUOUS, INSERT, MISSING, SAME, UPDATE, LoadResult, _high_water, _unique,
+    AMBIGUOUS, INSERT, MISSING, SAME, UPDATE, LoadResult, _unique,
     ambiguous_target_rows, classify, quarantined,
 )
 
@@ -52,17 +52,19 @@ def scd2_load(
     ``INSERT`` (new key), ``UPDATE`` (changed current version) and ``DELETE``
     (current version without a source row); ambiguous keys are quarantined.
     """
+    top_key = 0
     if history is not None:
-        latest = history.agg(F.max(valid_from)).first()[0]
+        latest, top = history.agg(F.max(valid_from), F.max(key_col)).first()
         if latest is not None and as_of < latest:
             raise ValueError(f"load time {as_of} is earlier than the latest version start {latest}")
+        top_key = int(top) if top is not None else 0
     cols = _unique([source_id, *keys, *tracked])
     is_current = F.coalesce(F.col(current_col) == "Y", F.lit(False)) if history is not None else None
     current = history.where(is_current) if history is not None else None
     c = classify(source, current, keys, tracked, source_cols=cols, compare=compare)
     rows = c.rows.persist(StorageLevel.MEMORY_AND_DISK)
     c.rows = rows
-    start = _high_water(history, key_col, high_water)
+    start = high_water if high_water is not None else top_key
     stamp = F.lit(as_of).cast("timestamp_ntz")
     end = F.lit(END_OF_TIME).cast("timestamp_ntz")
     case = F.col("_case")
@@ -73,7 +75,7 @@ def scd2_load(
     opening = rows.where(case.isin(INSERT, UPDATE)).select(
         F.when(case == INSERT, 0).otherwise(1).alias("_kind"), "s.*"
     )
-    keyed = assign_keys(
+    keyed, n_new = assign_keys_counted(
         opening,
         [F.col("_kind"), F.col(source_id).asc_nulls_first(), *[F.col(t).asc_nulls_first() for t in tracked]],
         start=start,
@@ -89,7 +91,7 @@ def scd2_load(
     opened = keyed.select(
         *[(fresh[col] if col in fresh else F.col(col) if col in tracked else F.lit(None)).alias(col) for col in hist_cols]
     )
-    next_mark = start + opening.count()
+    next_mark = start + n_new
     if history is None:
         out = opened
     else:

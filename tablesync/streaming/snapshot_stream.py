@@ -2,8 +2,9 @@
 
 Rows of one load number form one complete snapshot, but they may arrive over
 many micro-batches and late.  Each micro-batch is staged (idempotently, under
-its batch id, partitioned by load number) and a load is applied only once it
-is complete:
+its batch id, partitioned by load number) together with a one-line summary of
+the extraction-time span of each load it holds, and a load is applied only
+once it is complete:
 
 * while the stream runs, load k counts as complete when rows of a later load
   have arrived and the event-time watermark -- the latest extraction time seen
@@ -14,12 +15,15 @@ is complete:
 Loads are applied in ascending order with the replay rules and published to a
 :class:`~tablesync.sources.store.VersionStore`.  The stream's checkpoint keeps
 its offsets and the store records the last applied load, so a restart neither
-skips nor repeats a load, and a partial snapshot is never applied.
+skips nor repeats a load, and a partial snapshot is never applied.  Deciding
+completeness reads only the small per-batch summaries; applying load k reads
+only its own staging partitions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,22 +57,40 @@ class SnapshotStreamLoader:
         self.time_col = time_col
         self.lateness = lateness
 
-    def _staged(self) -> DataFrame | None:
-        store_fs = self.store._fs()
-        if not store_fs.exists(self.store._path(self.staging)):
-            return None
-        return self.spark.read.parquet(self.staging)
+    def _write_text(self, path: str, text: str) -> None:
+        fs = self.store._fs()
+        out = fs.create(self.store._path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _spans(self) -> dict[int, tuple[dt.datetime, dt.datetime]]:
+        """First and last extraction time per load, merged from the per-batch summaries."""
+        fs = self.store._fs()
+        folder = self.store._path(f"{self.staging}/_spans")
+        if not fs.exists(folder):
+            return {}
+        spans: dict[int, tuple[dt.datetime, dt.datetime]] = {}
+        jvm = self.spark.sparkContext._jvm
+        for status in fs.listStatus(folder):
+            if not status.getPath().getName().endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                text = reader.readLine() or "[]"
+            finally:
+                stream.close()
+            for k, first, last in json.loads(text):
+                first, last = dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last)
+                if k in spans:
+                    first, last = min(first, spans[k][0]), max(last, spans[k][1])
+                spans[k] = (first, last)
+        return spans
 
     def _apply_ready(self, final: bool) -> None:
-        staged = self._staged()
-        if staged is None:
-            return
-        spans = {
-            r[self.load_col]: (r["first"], r["last"])
-            for r in staged.groupBy(self.load_col)
-            .agg(F.min(self.time_col).alias("first"), F.max(self.time_col).alias("last"))
-            .collect()
-        }
+        spans = self._spans()
         if not spans:
             return
         newest_seen = max(last for _, last in spans.values())
@@ -82,11 +104,20 @@ class SnapshotStreamLoader:
             complete = final or (bool(later) and watermark > min(later))
             if not complete:
                 break
-            rows = staged.where(F.col(self.load_col) == k).drop("batch")
+            rows = self.spark.read.parquet(self.staging).where(F.col(self.load_col) == k).drop("batch")
             apply_load(self.store, k, rows, self.step)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy(self.load_col).parquet(f"{self.staging}/batch={batch_id:012d}")
+        folder = f"{self.staging}/batch={batch_id:012d}"
+        batch.write.mode("overwrite").partitionBy(self.load_col).parquet(folder)
+        summary = (
+            self.spark.read.parquet(folder)
+            .groupBy(self.load_col)
+            .agg(F.min(self.time_col).alias("first"), F.max(self.time_col).alias("last"))
+            .collect()
+        )
+        spans = [[r[self.load_col], r["first"].isoformat(), r["last"].isoformat()] for r in summary]
+        self._write_text(f"{self.staging}/_spans/batch={batch_id:012d}.json", json.dumps(spans))
         self._apply_ready(final=False)
 
     def run(self, stream: DataFrame) -> VersionStore:
