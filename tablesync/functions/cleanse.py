@@ -159,14 +159,15 @@ def compare_rules(
     col: str,
     rules: Iterable[tuple[int, str | None, str | None]],
     keep: Sequence[str] = (),
-    chunk: int = 128,
+    chunk: int = 16,
 ) -> DataFrame:
     """Apply every valid rule to ``col``: one output row per input row and rule.
 
     ``rules`` are (rule_id, char_class, action) triples; invalid ones are
     skipped (list them with :func:`rule_problems_frame`).  Rules are compiled
     into the plan as literal patterns, ``chunk`` per projection, so the data is
-    read once per chunk and never joined against the rule table.
+    read once per chunk and never joined against the rule table.  Small chunks
+    keep each projection within whole-stage code generation limits.
     """
     compiled = []
     for rule_id, char_class, action in rules:
