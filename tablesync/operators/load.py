@@ -181,22 +181,15 @@ def classify(
     )
     decided = joined.select(*key_names, "s", "t", "_t_n", case.alias("_case"), changed.alias("_changed"))
 
-    loose_parts = [
-        src_loose.select(*payload).distinct().select(
-            *[F.lit(None).alias(n) for n in key_names],
-            F.struct(*[F.col(c) for c in payload]).alias("s"),
-        )
-    ]
     s_schema = decided.schema["s"].dataType
     t_schema = decided.schema["t"].dataType
-    loose = loose_parts[0].select(
-        *key_names,
-        F.col("s").cast(s_schema).alias("s"),
+    loose = src_loose.select(*payload).distinct().select(
+        *[F.lit(None).alias(n) for n in key_names],
+        F.struct(*[F.col(c) for c in payload]).cast(s_schema).alias("s"),
         F.lit(None).cast(t_schema).alias("t"),
         F.lit(None).cast("long").alias("_t_n"),
         F.lit(INSERT).alias("_case"),
-        test_vs_null_s.cast("int").alias("_changed"),
-    )
+    ).withColumn("_changed", test_vs_null_s.cast("int"))
     rows = decided.unionByName(loose)
     if target is not None:
         t_loose = tgt_loose.select(

@@ -17,9 +17,10 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.operators.edits import with_defaults
 from tablesync.operators.keys import assign_keys, assign_keys_counted
 from tablesync.operators.load import (
     AMBIGUOUS, INSERT, MISSING, SAME, UPDATE, LoadResult, _unique,
@@ -29,6 +30,11 @@ from tablesync.operators.load import (
 END_OF_TIME = dt.datetime(9999, 12, 31, 23, 59, 59)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time zone ever shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def scd2_load(
     source: DataFrame,
     history: DataFrame | None,
@@ -65,8 +71,7 @@ def scd2_load(
     rows = c.rows.persist(StorageLevel.MEMORY_AND_DISK)
     c.rows = rows
     start = high_water if high_water is not None else top_key
-    stamp = F.lit(as_of).cast("timestamp_ntz")
-    end = F.lit(END_OF_TIME).cast("timestamp_ntz")
+    stamp = ntz_literal(as_of)
     case = F.col("_case")
     hist_cols = history.columns if history is not None else [
         key_col, *_unique(tracked), status_col, valid_from, valid_to, current_col
@@ -81,16 +86,11 @@ def scd2_load(
         start=start,
         name="_new_key",
     )
-    fresh = {
-        key_col: F.col("_new_key"),
-        status_col: F.lit("I"),
-        valid_from: stamp,
-        valid_to: end,
-        current_col: F.lit("Y"),
-    }
-    opened = keyed.select(
-        *[(fresh[col] if col in fresh else F.col(col) if col in tracked else F.lit(None)).alias(col) for col in hist_cols]
+    opened = with_defaults(
+        keyed.select(F.col("_new_key").alias(key_col), *[F.col(t) for t in _unique(tracked)]),
+        {status_col: "I", valid_from: stamp, valid_to: ntz_literal(END_OF_TIME), current_col: "Y"},
     )
+    opened = opened.select(*[(F.col(c) if c in opened.columns else F.lit(None)).alias(c) for c in hist_cols])
     next_mark = start + n_new
     if history is None:
         out = opened
@@ -128,7 +128,7 @@ def scd2_load(
 
 def history_at(history: DataFrame, at: dt.datetime, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Versions valid at ``at``: ``valid_from <= at < valid_to``, flags ignored."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = ntz_literal(at)
     return history.where((F.col(valid_from) <= t) & (t < F.col(valid_to)))
 
 
@@ -167,7 +167,7 @@ def integrity_problems(
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
     current = F.coalesce(F.col(current_col) == "Y", F.lit(False))
-    open_ended = F.col(valid_to) == F.lit(END_OF_TIME).cast("timestamp_ntz")
+    open_ended = F.col(valid_to) == ntz_literal(END_OF_TIME)
     rows = history.select(key_col, *keys, valid_from, valid_to, current.alias("_cur"), open_ended.alias("_open"), keyed.alias("_keyed"))
 
     per_row = rows.select(
