@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,16 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+@dataclass
+class Scd2Result(LoadResult):
+    """A type-2 load: ``target`` is the whole history; ``current`` holds the open
+    versions after the load and ``closed_now`` the versions this load closed, so
+    a store can keep closed history append-only."""
+
+    current: DataFrame | None = None
+    closed_now: DataFrame | None = None
+
+
 def scd2_load(
     source: DataFrame,
     history: DataFrame | None,
@@ -50,20 +61,27 @@ def scd2_load(
     valid_to: str = "valid_to",
     current_col: str = "is_current",
     high_water: int | None = None,
-) -> LoadResult:
+    not_before: dt.datetime | None = None,
+) -> Scd2Result:
     """Apply one complete source snapshot to a type-2 history at ``as_of``.
 
-    Raises ``ValueError`` before anything is computed when ``as_of`` is earlier
-    than the latest ``valid_from`` in the history.  The change set lists
-    ``INSERT`` (new key), ``UPDATE`` (changed current version) and ``DELETE``
-    (current version without a source row); ambiguous keys are quarantined.
+    ``history`` may be the whole history or only its current versions (closed
+    ones pass through untouched either way).  Raises ``ValueError`` before
+    anything is computed when ``as_of`` is earlier than the latest
+    ``valid_from`` -- or than ``not_before``, the previous load time, when the
+    caller tracks it; with both ``high_water`` and ``not_before`` given the
+    history is not scanned for them.  The change set lists ``INSERT`` (new
+    key), ``UPDATE`` (changed current version) and ``DELETE`` (current version
+    without a source row); ambiguous keys are quarantined.
     """
     top_key = 0
-    if history is not None:
-        latest, top = history.agg(F.max(valid_from), F.max(key_col)).first()
-        if latest is not None and as_of < latest:
-            raise ValueError(f"load time {as_of} is earlier than the latest version start {latest}")
+    latest = not_before
+    if history is not None and (high_water is None or not_before is None):
+        seen, top = history.agg(F.max(valid_from), F.max(key_col)).first()
+        latest = max(x for x in (seen, not_before) if x is not None) if (seen or not_before) else None
         top_key = int(top) if top is not None else 0
+    if latest is not None and as_of < latest:
+        raise ValueError(f"load time {as_of} is earlier than the latest version start {latest}")
     cols = _unique([source_id, *keys, *tracked])
     is_current = F.coalesce(F.col(current_col) == "Y", F.lit(False)) if history is not None else None
     current = history.where(is_current) if history is not None else None
@@ -93,7 +111,8 @@ def scd2_load(
     opened = opened.select(*[(F.col(c) if c in opened.columns else F.lit(None)).alias(c) for c in hist_cols])
     next_mark = start + n_new
     if history is None:
-        out = opened
+        out = current_after = opened
+        closed_now = opened.limit(0)
     else:
         closing = case.isin(UPDATE, MISSING)
         kept = rows.where(case.isin(SAME, UPDATE, MISSING, AMBIGUOUS) & (F.col("_t_n") == 1))
@@ -109,13 +128,15 @@ def scd2_load(
             else:
                 expr = t_val
             projected.append(expr.alias(col))
-        closed_history = history.where(~is_current)
-        out = (
-            closed_history.select(*hist_cols)
-            .unionByName(kept.select(*projected))
+        kept_rows = kept.select(*projected, closing.alias("_closing"))
+        closed_now = kept_rows.where(F.col("_closing")).drop("_closing")
+        current_after = (
+            kept_rows.where(~F.col("_closing")).drop("_closing")
             .unionByName(ambiguous_target_rows(c).select(*hist_cols))
             .unionByName(opened)
         )
+        closed_history = history.where(~is_current).select(*hist_cols)
+        out = closed_history.unionByName(closed_now).unionByName(current_after)
     changes = rows.where(case.isin(INSERT, UPDATE, MISSING)).select(
         F.when(case == MISSING, F.lit("DELETE")).otherwise(case).alias("action"),
         F.col(f"s.{source_id}").alias("src_sk"),
@@ -123,7 +144,7 @@ def scd2_load(
         F.col("_changed").alias("changed"),
     )
     q = quarantined(source, c, keys, None)
-    return LoadResult(out, changes, q, high_water=next_mark, cached=[rows])
+    return Scd2Result(out, changes, q, high_water=next_mark, cached=[rows], current=current_after, closed_now=closed_now)
 
 
 def history_at(history: DataFrame, at: dt.datetime, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:

@@ -12,7 +12,8 @@ once it is complete:
 * when the stream has delivered everything (``availableNow``), every staged
   load is complete.
 
-Loads are applied in ascending order with the replay rules and published to a
+Loads are applied in ascending order by an ``apply(store, load_no, rows)``
+callable (the replay rules) and published to a
 :class:`~tablesync.sources.store.VersionStore`.  The stream's checkpoint keeps
 its offsets and the store records the last applied load, so a restart neither
 skips nor repeats a load, and a partial snapshot is never applied.  Deciding
@@ -30,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesync.plans.replay import apply_load
 from tablesync.sources.store import VersionStore
 
 
@@ -41,7 +41,7 @@ class SnapshotStreamLoader:
         self,
         spark: SparkSession,
         store: VersionStore,
-        step: Callable,
+        apply: Callable,
         work_dir: str,
         *,
         load_col: str = "load_no",
@@ -50,7 +50,7 @@ class SnapshotStreamLoader:
     ):
         self.spark = spark
         self.store = store
-        self.step = step
+        self.apply = apply
         self.staging = f"{work_dir.rstrip('/')}/staging"
         self.checkpoint = f"{work_dir.rstrip('/')}/stream-checkpoint"
         self.load_col = load_col
@@ -105,7 +105,7 @@ class SnapshotStreamLoader:
             if not complete:
                 break
             rows = self.spark.read.parquet(self.staging).where(F.col(self.load_col) == k).drop("batch")
-            apply_load(self.store, k, rows, self.step)
+            self.apply(self.store, k, rows)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.staging}/batch={batch_id:012d}"
