@@ -100,3 +100,32 @@ def clean_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM contact_snapshot_latest
         """
     )
+
+
+def address_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of each address known at the last load, cleansed.
+
+    Versions stamped after the last successful load are ignored; of the rest,
+    each addr_id keeps its newest (re-sent copies are identical).  The line
+    and city keep printable ASCII without outer spaces, the country is also
+    upper-cased.  The newest version is chosen by a max over (updated_at, row),
+    which aggregates partially before the shuffle.
+    """
+    cutoff = (
+        read_table(spark, data_dir, "load_runs")
+        .where(F.col("outcome") == "succeeded")
+        .agg(F.max("as_of"))
+        .first()[0]
+    )
+    addresses = _addresses(spark, data_dir).where(F.col("updated_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
+    newest = addresses.groupBy("addr_id").agg(
+        F.max(F.struct("updated_at", "sk", "address_line", "city", "country")).alias("v")
+    )
+    return newest.select(
+        "addr_id",
+        F.col("v.sk").alias("sk"),
+        clean_column(F.col("v.address_line"), ":print:", "KEEP STRIP").alias("address_line"),
+        clean_column(F.col("v.city"), ":print:", "KEEP STRIP").alias("city"),
+        clean_column(F.col("v.country"), ":print:", "KEEP STRIP UPPER").alias("country"),
+        F.col("v.updated_at").alias("updated_at"),
+    )
