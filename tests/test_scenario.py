@@ -163,3 +163,16 @@ def test_null_keys_never_match_and_duplicates_quarantine(spark):
     assert (13, None, "a@x", "I") in got
     assert all(r[0] != 10 for r in got)
     assert sorted(r["sk"] for r in result.quarantine.collect()) == [2, 3]
+
+
+def test_case_insensitive_sync_keeps_target_spelling(spark):
+    # Made-up names differing only in case and trailing spaces.
+    target = spark.createDataFrame(
+        [(7, "KELORA", "Vex", "k@x", "I"), (8, "Ann", "Lee", "ann@x", "I")], SCHEMA + ", status string"
+    )
+    source = spark.createDataFrame([(1, "Kelora ", "vex", "K@X"), (2, "ann", "LEE", "new@x")], SCHEMA)
+    result = sync_table(source, target, NAMES, TRACKED, collation="lcase_rtrim")
+    assert rows(result.target, ["sk", "first_name", "last_name", "email", "status"]) == [
+        (7, "KELORA", "Vex", "k@x", "I"),
+        (8, "ann", "LEE", "new@x", "U"),
+    ]
