@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators.edits import with_defaults
@@ -27,6 +27,7 @@ from tablesync.operators.load import (
     AMBIGUOUS, INSERT, MISSING, SAME, UPDATE, LoadResult, _unique,
     ambiguous_target_rows, classify, quarantined,
 )
+from tablesync.session import checkpoint_root
 
 END_OF_TIME = dt.datetime(9999, 12, 31, 23, 59, 59)
 
@@ -177,13 +178,10 @@ def integrity_problems(
     * ``empty_interval``   -- ``valid_to <= valid_from``.
 
     Versions with a null key part take part only in the last two checks.
-    Counting current rows is a partial aggregation, so a hot key costs no
-    more than any other; overlaps use a per-key window ordered by start, where
-    a version overlaps an earlier one when the running maximum end passes its
-    start, and a later one when the next start comes before its end.
+    Counting current rows is a partial aggregation, and overlaps come from
+    :func:`overlapping_versions`, which splits hot keys, so a key holding
+    much of the history costs no more than any other.
     """
-    from pyspark.sql import Window
-
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
@@ -206,12 +204,51 @@ def integrity_problems(
     multiple = with_key.join(many.select(*keys), list(keys), "left_semi").select(key_col, F.lit("multiple_current").alias("problem"))
 
     spans = with_key.where(F.col(valid_to) > F.col(valid_from))
-    w = Window.partitionBy(*keys).orderBy(F.col(valid_from), F.col(valid_to), F.col(key_col))
-    before = F.max(valid_to).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.lead(valid_from).over(w)
-    overlap = (
-        spans.select(key_col, ((before > F.col(valid_from)) | (after < F.col(valid_to))).alias("_hit"))
-        .where(F.coalesce(F.col("_hit"), F.lit(False)))
-        .select(key_col, F.lit("overlap").alias("problem"))
+    overlap = overlapping_versions(spans, keys, key_col=key_col, valid_from=valid_from, valid_to=valid_to).select(
+        key_col, F.lit("overlap").alias("problem")
     )
     return per_row.unionByName(multiple).unionByName(overlap)
+
+
+def overlapping_versions(
+    spans: DataFrame,
+    keys: Sequence[str],
+    *,
+    key_col: str = "sk",
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+) -> DataFrame:
+    """Version keys of non-empty versions that intersect another version of their key.
+
+    In (key, start, end, version) order a version overlaps an earlier one when
+    the largest end before it passes its start, and a later one when the next
+    start comes before its end.  A global sort range-partitions that order, so
+    a hot key is spread over many partitions instead of one task.  Each
+    partition is scanned per (partition, key); what lies in other partitions
+    comes from a per-(partition, key) summary of largest end and first start,
+    which holds at most one row per partition for any key.  The sorted rows
+    are checkpointed so their partition numbers stay fixed.
+    """
+    checkpoint_root(spans.sparkSession)
+    ordered = (
+        spans.select(key_col, *keys, valid_from, valid_to)
+        .orderBy(*keys, valid_from, valid_to, key_col)
+        .withColumn("_p", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    group = ["_p", *keys]
+    across = Window.partitionBy(*keys).orderBy("_p")
+    edges = (
+        ordered.groupBy(*group)
+        .agg(F.max(valid_to).alias("_p_to"), F.min(valid_from).alias("_p_from"))
+        .select(
+            *group,
+            F.max("_p_to").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_to"),
+            F.lead("_p_from").over(across).alias("_next_from"),
+        )
+    )
+    inside = Window.partitionBy(*group).orderBy(valid_from, valid_to, key_col)
+    before = F.greatest(F.max(valid_to).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.col("_prev_to"))
+    after = F.coalesce(F.lead(valid_from).over(inside), F.col("_next_from"))
+    hit = F.coalesce((before > F.col(valid_from)) | (after < F.col(valid_to)), F.lit(False))
+    return ordered.join(edges, group).select(key_col, hit.alias("_hit")).where(F.col("_hit")).select(key_col)
