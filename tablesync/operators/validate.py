@@ -161,8 +161,7 @@ def changed_ids_per_load(
         F.max(F.when(F.col("_cur"), F.struct("_h", "_n"))).alias("now"),
         F.max(F.when(~F.col("_cur"), F.struct("_h", "_n"))).alias("before"),
     )
-    top = snapshots.agg(F.max(load_col)).first()[0]
-    first = snapshots.agg(F.min(load_col)).first()[0]
+    first, top = snapshots.agg(F.min(load_col), F.max(load_col)).first()
     now, before = F.col("now"), F.col("before")
     return (
         paired.where((F.col("_k") > F.lit(first)) & (F.col("_k") <= F.lit(top)))
