@@ -3,15 +3,18 @@
 Layout under a root folder::
 
     <root>/v000000006/<attempt>/<part>/   Parquet outputs of one attempt
+    <root>/v000000006/<attempt>/<part>/_schema.json   the part's schema
     <root>/_commits/v000000006-<millis>-<attempt>.json   commit marker
 
 An attempt writes all its parts first and its commit marker last.  Readers
 resolve the newest committed version (the highest version number, then the
 latest commit of it), so a stopped attempt is never visible, publishing a
 version again simply commits a newer attempt, and earlier versions stay
-intact.  Markers carry small metadata such as the key high-water mark.  File
-operations go through the Hadoop FileSystem API, so the root may be on any
-shared storage the cluster uses.
+intact.  Markers carry small metadata such as the key high-water mark.  A
+part's schema is read from its ``_schema.json`` (Parquet readers skip files
+starting with ``_``), so reading a version declares its types instead of
+inferring them from file footers.  File operations go through the Hadoop
+FileSystem API, so the root may be on any shared storage the cluster uses.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -51,8 +57,33 @@ class VersionStore:
         return f"{self.root}/v{version:09d}/{uuid.uuid4().hex}"
 
     def write(self, attempt: str, part: str, df: DataFrame) -> None:
-        """Write one part of an attempt."""
+        """Write one part of an attempt, with its schema beside the data files."""
         df.write.mode("errorifexists").parquet(f"{attempt}/{part}")
+        self._write_text(f"{attempt}/{part}/{SCHEMA_FILE}", df.schema.json())
+
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs().create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str | None:
+        fs, target = self._fs(), self._path(path)
+        if not fs.exists(target):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = fs.open(target)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return "\n".join(lines)
 
     def commit(self, version: int, attempt: str, meta: dict | None = None) -> Commit:
         """Make an attempt visible by writing its marker, after all its parts."""
@@ -60,13 +91,9 @@ class VersionStore:
         fs = self._fs()
         name = f"v{version:09d}-{int(time.time() * 1000):015d}-{attempt.rsplit('/', 1)[-1]}.json"
         final = self._path(f"{self.root}/_commits/{name}")
-        staging = self._path(f"{self.root}/_commits/.{name}.tmp")
-        out = fs.create(staging, True)
-        try:
-            out.write(bytearray(body.encode("utf-8")))
-        finally:
-            out.close()
-        if not fs.rename(staging, final):
+        staging = f"{self.root}/_commits/.{name}.tmp"
+        self._write_text(staging, body)
+        if not fs.rename(self._path(staging), final):
             raise OSError(f"could not commit {final}")
         return Commit(version, attempt, meta or {})
 
@@ -92,20 +119,7 @@ class VersionStore:
             names = [n for n in names if int(n[1:10]) <= at_most]
         if not names:
             return None
-        fs = self._fs()
-        stream = fs.open(self._path(f"{self.root}/_commits/{names[-1]}"))
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        data = json.loads("\n".join(lines))
+        data = json.loads(self._read_text(f"{self.root}/_commits/{names[-1]}"))
         return Commit(int(data["version"]), data["attempt"], data.get("meta", {}))
 
     def history(self) -> list[Commit]:
@@ -121,4 +135,9 @@ class VersionStore:
         commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"nothing committed under {self.root}")
-        return self.spark.read.parquet(f"{commit.attempt}/{part}")
+        path = f"{commit.attempt}/{part}"
+        schema = self._read_text(f"{path}/{SCHEMA_FILE}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType.fromJson(json.loads(schema)))
+        return reader.parquet(path)

@@ -39,3 +39,23 @@ def test_store_publish_stop_resume(spark, scratch):
     assert [r[0] for r in store.read("target").collect()] == [3]
     assert [c.version for c in store.history()] == [1, 2]
     assert [r[0] for r in store.read("target", store.latest(at_most=1)).collect()] == [1]
+
+
+def test_store_reads_parts_with_their_written_schema(spark, scratch):
+    import datetime as dt
+    import decimal
+
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2026, 1, 4, 2, 0), decimal.Decimal("1.50"), None)],
+        "sk bigint, at timestamp_ntz, amount decimal(9,2), note string",
+    )
+    store = VersionStore(spark, f"{scratch}/typed")
+    store.publish(1, {"target": df, "empty": df.limit(0)})
+    assert store.read("target").schema == df.schema
+    assert store.read("empty").schema == df.schema
+    assert store.read("target").collect() == df.collect()
+
+    attempt = store.begin(2)
+    df.write.parquet(f"{attempt}/target")
+    store.commit(2, attempt)
+    assert store.read("target").collect() == df.collect()
