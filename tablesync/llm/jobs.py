@@ -2,12 +2,45 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesync.llm.jaccard_join import jaccard_groups
+from tablesync.llm.mixing import mix_sources
+from tablesync.llm.packing import cut_documents, pack
+from tablesync.llm.staging import Staging
+from tablesync.llm.token_files import read_token_files, write_token_files
 from tablesync.sources.snapshot import read_table
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose sets of 3-word shingles overlap by 90 % or more, in groups."""
     return jaccard_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as Simple-8b token files and check what the files hold."""
+    docs = read_table(spark, data_dir, "documents")
+    index = write_token_files(docs, _tokenizer("word_bpe_49k.json"), 2, Staging(spark, "token-files"))
+    return read_token_files(index, checksum_only=True)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mix of 150 % of the corpus, weighted 3, 1, 2 by source, takes each document."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), Staging(spark, "mix"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens."""
+    pieces = cut_documents(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), 0, 2048)
+    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(narrow, 2048, Staging(spark, "pack"))
