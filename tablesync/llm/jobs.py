@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.jaccard_join import jaccard_groups
+from tablesync.llm.language import identify, train
 from tablesync.llm.mixing import mix_sources
 from tablesync.llm.packing import cut_documents, pack
 from tablesync.llm.staging import Staging
 from tablesync.llm.token_files import read_token_files, write_token_files
+from tablesync.llm.vantage import nearest_by_product
+from tablesync.llm.warc import read_warc, write_warc
 from tablesync.sources.snapshot import read_table
 
 
@@ -44,3 +47,23 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = cut_documents(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), 0, 2048)
     narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(narrow, 2048, Staging(spark, "pack"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = train(docs.where(~held_out), F.col("lang"))
+    return identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC files and list what the files hold."""
+    files = write_warc(read_table(spark, data_dir, "pages"), Staging(spark, "warc"))
+    return read_warc(files, payloads=False)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return nearest_by_product(rows, rows.where("vec_id % 20 = 0"), count=20)
