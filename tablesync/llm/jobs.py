@@ -11,6 +11,7 @@ from tablesync.llm.jaccard_join import jaccard_groups
 from tablesync.llm.language import identify, train
 from tablesync.llm.mixing import mix_sources
 from tablesync.llm.packing import cut_documents, pack
+from tablesync.llm.quality import judge, learn_rules, text_statistics, training_rows
 from tablesync.llm.staging import Staging
 from tablesync.llm.token_files import read_token_files, write_token_files
 from tablesync.llm.vantage import nearest_by_product
@@ -67,3 +68,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     rows = read_table(spark, data_dir, "embeddings")
     return nearest_by_product(rows, rows.where("vec_id % 20 = 0"), count=20)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the learned quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    measured = Staging(spark, "quality").save(docs.select("doc_id", text_statistics(F.col("text")).alias("stats")))
+    return judge(measured, learn_rules(training_rows(measured, read_table(spark, data_dir, "labels"))))
