@@ -11,6 +11,7 @@ from tablesync.llm.jaccard_join import jaccard_groups
 from tablesync.llm.language import identify, train
 from tablesync.llm.mixing import mix_sources
 from tablesync.llm.packing import cut_documents, pack
+from tablesync.llm.personal_data import KINDS, mark_personal_data
 from tablesync.llm.quality import judge, learn_rules, text_statistics, training_rows
 from tablesync.llm.staging import Staging
 from tablesync.llm.token_files import read_token_files, write_token_files
@@ -75,3 +76,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     measured = Staging(spark, "quality").save(docs.select("doc_id", text_statistics(F.col("text")).alias("stats")))
     return judge(measured, learn_rules(training_rows(measured, read_table(spark, data_dir, "labels"))))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers."""
+    found = mark_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")

@@ -32,7 +32,7 @@ def test_statistics_equal_a_plain_count(spark):
 
 def test_rules_find_planted_thresholds(spark):
     rng = random.Random(1)
-    rows = [{f: rng.random() for f in FEATURES} for _ in range(1500)]
+    rows = [{f: rng.random() for f in FEATURES} for _ in range(6000)]
     for r in rows:
         r["bad"] = int(r["symbol_share"] > 0.8 or (r["mean_word"] < 0.3 and r["upper_share"] > 0.7))
     rules = learn_rules(rows)
