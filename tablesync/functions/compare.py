@@ -83,4 +83,4 @@ def change_test(name: str) -> Callable[..., Column]:
 
 def fold_case_rtrim(col: Column) -> Column:
     """Comparison form under a case-insensitive, trailing-space-insensitive collation."""
-    return F.lower(F.regexp_replace(col, " +$", ""))
+    return F.lower(F.rtrim(col))

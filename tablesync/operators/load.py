@@ -333,8 +333,10 @@ def merge_table(
 
     ``compare='stored_checksum'`` compares the fingerprint of the source row
     (key and ``tracked``) with ``fingerprint_col`` stored in the target; a null
-    stored value never counts as changed, and inserted or updated rows store a
-    fresh fingerprint.  ``on_missing='flag'`` sets status ``D`` once on target
+    stored value never counts as changed.  Under every test, inserted and updated
+    rows store a fresh fingerprint when ``fingerprint_col`` is given.  A key with
+    two different source rows is quarantined and leaves its target row, if there
+    is one, unchanged.  ``on_missing='flag'`` sets status ``D`` once on target
     rows missing from the source; rows already ``D`` or with a null status are
     left exactly as they are.  The action log has the action, the source's
     values and ``tgt_<key>``; a removed row is logged as ``DELETE`` and a newly
@@ -392,13 +394,12 @@ def merge_table(
             expr = F.when(writing, F.col(f"s.{col}")).otherwise(t_val)
         elif fingerprint_col and col == fingerprint_col:
             fresh = fingerprint([F.col(f"s.{k}") for k in fp_cols])
-            expr = F.when(writing, fresh).otherwise(t_val) if compare == "stored_checksum" else (
-                F.when(case == INSERT, F.lit(None).cast("string")).otherwise(t_val)
-            )
+            expr = F.when(writing, fresh).otherwise(t_val)
         else:
             expr = F.when(case == INSERT, F.lit(None)).otherwise(t_val)
         projected.append(expr.alias(col))
-    out = rows.where(case.isin(keep)).select(*projected)
+    targetless = (case == AMBIGUOUS) & F.col("_t_n").isNull()  # quarantined, with no target row to keep
+    out = rows.where(case.isin(keep) & ~targetless).select(*projected)
 
     logged = case.isin(INSERT, UPDATE, REVIVE) | (
         (case == MISSING) & (F.lit(on_missing == "delete") | newly_flagged)

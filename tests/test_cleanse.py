@@ -14,7 +14,7 @@ LENGTHS = {
     ":blank:": (17, 254), ":graph:": (94, 177), ":space:": (21, 250), ":word:": (63, 208),
     ":xdigits:": (22, 249), "aeiou": (5, 266), "aeiouAEIOU": (10, 261),
 }
-# A name with made-up control-character noise around it.
+# The dirty name of FIXTURES.md, with control characters around it.
 DIRTY = chr(0) + chr(10) + "   John Doe Sydney, AUSTRALIA       " + chr(200) + chr(201) + chr(202)
 
 

@@ -1,6 +1,6 @@
 """The three-load scenario: seed, unchanged repeat, then one change of each kind.
 
-The contact rows are made up for the test.
+The contact rows are those of FIXTURES.md.
 """
 
 import datetime as dt
