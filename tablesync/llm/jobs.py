@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.llm.html_text import extract_main_text
 from tablesync.llm.jaccard_join import jaccard_groups
 from tablesync.llm.language import identify, train
 from tablesync.llm.mixing import mix_sources
@@ -83,3 +84,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = mark_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
