@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 SHARD_VECTORS = 20_000
 """Vectors of one shard, on average."""
 
-LEAF = 64
+LEAF = 512
+"""Vectors below which a tree node is searched as a whole."""
+
 QUERY_BLOCK = 4_000
 """Queries that one task answers at a time, on average."""
 
@@ -74,7 +76,7 @@ class VantageTree:
 def nearest(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, factor: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of each query's best ``count`` rows other than itself; -1 fills up."""
+    """Ids and inner products of each query's best ``count`` rows other than itself; -inf fills up."""
     length = max(float((vectors**2).sum(axis=1).max()), 0.0)
     lift = np.sqrt(np.maximum(0, length - (vectors**2).sum(axis=1)))
     tree = VantageTree(np.column_stack([vectors, lift]))
@@ -83,18 +85,26 @@ def nearest(
     square = (queries**2).sum(axis=1) + length
 
     def offer(who: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        products = np.einsum("qd,rd->qr", queries[who], vectors[rows])
+        products = np.round(queries[who] @ vectors[rows].T, 12)  # equal vectors get equal products
         products[query_ids[who][:, None] == ids[rows][None, :]] = -np.inf
-        values = np.concatenate([best[who], products], axis=1)
-        names = np.concatenate([best_ids[who], np.broadcast_to(ids[rows], products.shape)], axis=1)
-        names = np.where(np.isneginf(values), np.iinfo(np.int64).max, names)
-        order = np.lexsort((names, -values), axis=1)[:, :count]
-        best[who] = np.take_along_axis(values, order, axis=1)
-        best_ids[who] = np.take_along_axis(names, order, axis=1)
+        better = (products >= best[who][:, -1:]) & (products > -np.inf)
+        width = int(better.sum(axis=1).max())
+        if width:
+            some = better.any(axis=1)
+            mine, products = who[some], np.where(better[some], products[some], -np.inf)
+            top = np.argpartition(-products, min(width, len(rows) - 1), axis=1)[:, :width]
+            values = np.concatenate([best[mine], np.take_along_axis(products, top, axis=1)], axis=1)
+            names = np.concatenate([best_ids[mine], ids[rows][top]], axis=1)
+            order = np.lexsort((names, -values), axis=1)[:, :count]
+            best[mine] = np.take_along_axis(values, order, axis=1)
+            best_ids[mine] = np.take_along_axis(names, order, axis=1)
         return np.sqrt(np.maximum(0, square[who] - 2 * best[who][:, -1]))
 
     tree.search(np.column_stack([queries, np.zeros(len(queries))]), count, factor, offer)
-    return np.where(np.isneginf(best), -1, best_ids), best
+    place = np.argsort(ids, kind="stable")
+    at = place[np.minimum(np.searchsorted(ids, best_ids, sorter=place), len(ids) - 1)]
+    exact = np.einsum("qd,qkd->qk", queries, vectors[at])
+    return best_ids, np.where(np.isneginf(best), -np.inf, exact)
 
 
 def nearest_by_product(rows: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.0) -> DataFrame:
@@ -127,7 +137,7 @@ def nearest_by_product(rows: DataFrame, queries: DataFrame, count: int = 20, fac
         ids, names = base["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         found, score = nearest(ids, np.stack(base["v"]), names, np.stack(asked["v"]), count, factor)
         out = pd.DataFrame({"query_id": np.repeat(names, count), "vec_id": found.ravel(), "score": score.ravel()})
-        return out[out["vec_id"] >= 0] if (ids >= 0).all() else out[np.isfinite(out["score"])]
+        return out[np.isfinite(out["score"])]
 
     keys = ["shard", "block", "size"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(run, "query_id long, vec_id long, score double")
