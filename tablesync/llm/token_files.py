@@ -106,4 +106,5 @@ def read_token_files(index: DataFrame, checksum_only: bool = False) -> DataFrame
         return out if checksum_only else out.assign(ids=ids)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ("" if checksum_only else ", ids array<long>")
-    return index.groupBy("file").applyInPandas(run, schema)
+    files = max(1, index.select("file").distinct().count())  # the index is small, but what its rows name is not
+    return index.repartition(files, "file").groupBy("file").applyInPandas(run, schema)
