@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,21 +36,25 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     the rest.  A null text is empty, so its one piece holds only ``end_id``.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs_ids, at = batch["doc_id"].tolist(), 0
-            for ids, ends in encode_documents(tokenizer, batch["text"].tolist(), end_id):
+            at = 0
+            for ids, ends in encode_documents(tokenizer, batch.column(1), end_id):
                 raw, rows = ids.astype("<u4").tobytes(), []
                 for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                     cuts = [0, *range((b - a) % capacity or min(capacity, b - a), b - a + 1, capacity)]
                     for piece, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])):
-                        rows.append((docs_ids[at], piece, x, y - x, raw[4 * (a + x) : 4 * (a + y)]))
+                        rows.append((at, piece, x, y - x, raw[4 * (a + x) : 4 * (a + y)]))
                     at += 1
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-                yield out.astype({"doc_id": "Int64"})
+                doc, *columns = map(list, zip(*rows))
+                kinds = pa.int32(), pa.int64(), pa.int64(), pa.binary()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(doc)), *map(pa.array, columns, kinds)],
+                    names=["doc_id", "piece", "start", "length", "ids"],
+                )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInPandas(run, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, staging: Sta
     """
     folder = f"{staging.folder}/ids"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.s8b"
         store, path = open_store(name)
@@ -44,14 +45,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, staging: Sta
             nonlocal done
             for batch in batches:
                 lengths = []
-                for found, ends in encode_documents(tokenizer, batch["text"].tolist(), end_id):
+                for found, ends in encode_documents(tokenizer, batch.column(1), end_id):
                     lengths.append(np.diff(ends))
                     yield found
                 counts = np.concatenate([np.zeros(0, dtype=np.int64), *lengths])
+                where = [pa.array([part] * len(counts), pa.int32()), pa.array([name] * len(counts), pa.string())]
+                places = [pa.array(done + np.cumsum(counts) - counts), pa.array(counts)]
                 index.append(
-                    pd.DataFrame(
-                        {"doc_id": batch["doc_id"], "part": part, "file": name, "at": done + np.cumsum(counts) - counts, "n_tokens": counts}
-                    )
+                    pa.RecordBatch.from_arrays([batch.column(0), *where, *places], names=["doc_id", "part", "file", "at", "n_tokens"])
                 )
                 done += int(counts.sum())
 
@@ -64,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, staging: Sta
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    index = staging.save(ordered.mapInPandas(run, INDEX))
+    index = staging.save(ordered.mapInArrow(run, INDEX))
     held = sorted(index.groupBy("part").agg(F.sum("n_tokens")).collect())
     before = np.cumsum([0, *[n for _, n in held]])[: len(held)].tolist()
     bases = docs.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(held, before)], "part int, base long")

@@ -12,6 +12,8 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 KNOWN_CHARS = 8_000_000
@@ -22,19 +24,26 @@ _WHOLE = re.compile(rf"\n?[^{_BLANK}](?:[\s\S]*[^{_BLANK}])?")
 """A piece between two spaces that can be encoded on its own."""
 
 
+def _spaced(piece: str) -> str:
+    """A piece with the blank that parts it from the one before."""
+    return piece if piece[:1] == "\n" else " " + piece
+
+
 class _Known(dict):
     """Number of each piece; pieces that need their neighbours get -1."""
 
-    def __init__(self, words: list[str]):
-        self.words = words
+    def __init__(self) -> None:
+        self.count = 0
+        self.fresh: list[str] = []  # numbered words that are still to be encoded
+
+    def add(self, word: str) -> int:
+        self.fresh.append(word)
+        self.count += 1
+        return self.count - 1
 
     def __missing__(self, piece: str) -> int:
-        if not _WHOLE.fullmatch(piece):
-            self[piece] = -1
-            return -1
-        self[piece] = len(self.words)
-        self.words.append(piece if piece[0] == "\n" else " " + piece)
-        return self[piece]
+        self[piece] = number = self.add(_spaced(piece)) if _WHOLE.fullmatch(piece) else -1
+        return number
 
 
 class TextEncoder:
@@ -47,8 +56,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words: list[str] = []
-        self.known = _Known(self.words)
+        self.known = _Known()
         self.starts: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
@@ -57,8 +65,7 @@ class TextEncoder:
     def _literal(self, text: str) -> int:
         found = self.starts.get(text)
         if found is None:
-            found = self.starts[text] = len(self.words)
-            self.words.append(text)
+            found = self.starts[text] = self.known.add(text)
         return found
 
     def _numbers(self, text: str) -> np.ndarray:
@@ -75,8 +82,8 @@ class TextEncoder:
                 run = None
             else:
                 if run is None:
-                    run = self.words[numbers[i - 1]]
-                run += pieces[i] if pieces[i][:1] == "\n" else " " + pieces[i]
+                    run = _spaced(pieces[i - 1])
+                run += _spaced(pieces[i])
         out.append(self._literal(run) if run is not None else int(numbers[-1]))
         return np.array(out, dtype=np.int64)
 
@@ -84,9 +91,8 @@ class TextEncoder:
         """All ids one after another, and each text's end points in them."""
         if self.chars > KNOWN_CHARS:
             self._forget()
-        seen = len(self.words)
         numbers = [self._numbers(t) if t else np.zeros(0, dtype=np.int64) for t in texts]
-        fresh = self.words[seen:]
+        fresh, self.known.fresh = self.known.fresh, []
         if fresh:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
             ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
@@ -111,14 +117,15 @@ def encoder(path: str) -> TextEncoder:
     return _ENCODERS[path]
 
 
-def encode_documents(path: str, texts: list[str | None], end_id: int, chars: int = 4_000_000):
-    """Yield ``ids, ends`` for runs of about ``chars`` characters of texts, each closed by ``end_id``."""
+def encode_documents(path: str, texts: pa.Array, end_id: int, size: int = 1_000_000):
+    """Yield ``ids, ends`` for runs of about ``size`` bytes of texts, each closed by ``end_id``."""
     tool, first = encoder(path), 0
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     while first < len(texts):
         last, held = first, 0
-        while last < len(texts) and (last == first or held + len(texts[last] or "") <= chars):
-            held += len(texts[last] or "")
+        while last < len(texts) and (last == first or held + sizes[last] <= size):
+            held += sizes[last]
             last += 1
-        ids, ends = tool.encode([t or "" for t in texts[first:last]])
+        ids, ends = tool.encode([t or "" for t in texts.slice(first, last - first).to_pylist()])
         yield np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
         first = last
