@@ -83,12 +83,33 @@ def _literal_set(chars: str) -> str:
     return "".join(f"\\x{{{ord(ch):X}}}" for ch in chars)
 
 
-def parse_rule(char_class: str | None = DEFAULT_CLASS, action: str | None = DEFAULT_ACTION) -> CleanRule:
-    """Validate a rule and resolve it once, on the driver."""
+def _range_set(chars: str) -> str:
+    """Like a literal set, but ``x-y`` stands for every character from x to y."""
+    parts, i = [], 0
+    while i < len(chars):
+        span = chars[i : i + 3]
+        if len(span) == 3 and span[1] == "-":
+            if span[0] > span[2]:
+                raise ValueError(f"invalid character range {span!r}")
+            parts.append(f"{_literal_set(span[0])}-{_literal_set(span[2])}")
+            i += 3
+        else:
+            parts.append(_literal_set(span[0]))
+            i += 1
+    return "".join(parts)
+
+
+def parse_rule(
+    char_class: str | None = DEFAULT_CLASS, action: str | None = DEFAULT_ACTION, ranges: bool = False
+) -> CleanRule:
+    """Validate a rule and resolve it once, on the driver.
+
+    A custom class is a literal set unless ``ranges`` is true.
+    """
     problems = rule_problems(char_class, action)
     if problems:
         raise ValueError(f"invalid cleansing rule ({char_class!r}, {action!r}): {', '.join(problems)}")
-    body = NAMED_CLASSES.get(char_class.lower()) if _is_named(char_class) else _literal_set(char_class)
+    body = NAMED_CLASSES.get(char_class.lower()) if _is_named(char_class) else (_range_set if ranges else _literal_set)(char_class)
     words = {w.upper() for w in _action_words(action)}
     trim = "both" if "STRIP" in words else "left" if "LTRIM" in words else "right" if "RTRIM" in words else None
     case = "upper" if "UPPER" in words else "lower" if "LOWER" in words else None
@@ -127,9 +148,10 @@ def clean_columns(
     char_class: str = DEFAULT_CLASS,
     action: str = DEFAULT_ACTION,
     suffix: str | None = None,
+    ranges: bool = False,
 ) -> DataFrame:
     """Cleanse ``cols`` in place, or into ``<col><suffix>`` columns when a suffix is given."""
-    rule = parse_rule(char_class, action)
+    rule = parse_rule(char_class, action, ranges)
     target = {(c + suffix if suffix else c): apply_rule(F.col(c), rule) for c in cols}
     return df.withColumns(target)
 

@@ -328,9 +328,13 @@ def merge_table(
     revive: bool = False,
     status_col: str = "status",
     fingerprint_col: str | None = None,
+    collation: str | None = None,
 ) -> LoadResult:
     """Three-way merge on a key the source and target share.
 
+    ``collation='lcase_rtrim'`` lets the change test ignore case and trailing
+    spaces; which source rows count as different stays exact.
+
     ``compare='stored_checksum'`` compares the fingerprint of the source row
     (key and ``tracked``) with ``fingerprint_col`` stored in the target; a null
     stored value never counts as changed.  Under every test, inserted and updated
@@ -358,6 +362,14 @@ def merge_table(
             return F.coalesce(stored_fp.isNotNull() & (stored_fp != fingerprint([s[c] for c in fp_cols])), F.lit(False))
 
         test: str | Callable = stored
+    elif collation == "lcase_rtrim":
+
+        def folded(s: Column | None, t: Column | None) -> Column:
+            return change_test(compare)(*(None if row is None else [fold_case_rtrim(row[c]) for c in tracked] for row in (s, t)))
+
+        test = folded
+    elif collation:
+        raise ValueError(f"unsupported collation {collation!r}")
     else:
         test = compare
     c = classify(

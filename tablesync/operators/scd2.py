@@ -63,6 +63,7 @@ def scd2_load(
     current_col: str = "is_current",
     high_water: int | None = None,
     not_before: dt.datetime | None = None,
+    collation: str | None = None,
 ) -> Scd2Result:
     """Apply one complete source snapshot to a type-2 history at ``as_of``.
 
@@ -74,6 +75,8 @@ def scd2_load(
     history is not scanned for them.  The change set lists ``INSERT`` (new
     key), ``UPDATE`` (changed current version) and ``DELETE`` (current version
     without a source row); ambiguous keys are quarantined.
+    ``collation='lcase_rtrim'`` compares keys and values without case and trailing
+    spaces.
     """
     top_key = 0
     latest = not_before
@@ -86,7 +89,7 @@ def scd2_load(
     cols = _unique([source_id, *keys, *tracked])
     is_current = F.coalesce(F.col(current_col) == "Y", F.lit(False)) if history is not None else None
     current = history.where(is_current) if history is not None else None
-    c = classify(source, current, keys, tracked, source_cols=cols, compare=compare)
+    c = classify(source, current, keys, tracked, source_cols=cols, compare=compare, collation=collation)
     rows = c.rows.persist(StorageLevel.MEMORY_AND_DISK)
     c.rows = rows
     start = high_water if high_water is not None else top_key
@@ -144,7 +147,7 @@ def scd2_load(
         (F.col(f"t.{key_col}") if history is not None else F.lit(None).cast("long")).alias("tgt_sk"),
         F.col("_changed").alias("changed"),
     )
-    q = quarantined(source, c, keys, None)
+    q = quarantined(source, c, keys, collation)
     return Scd2Result(out, changes, q, high_water=next_mark, cached=[rows], current=current_after, closed_now=closed_now)
 
 

@@ -172,3 +172,18 @@ def changed_ids_per_load(
             F.sum((now.isNotNull() & before.isNotNull() & (now != before)).cast("long")).cast("double").alias("changed"),
         )
     )
+
+
+def count_mismatches(tables: dict[str, DataFrame], cols: Sequence[str]) -> DataFrame:
+    """Combinations of ``cols`` that the tables do not all hold equally often.
+
+    Returns ``cols`` and a column ``n_<name>`` per table; null equals only null.
+    Rows are counted before the shuffle, so a frequent combination is no hot key.
+    """
+    rows = None
+    for name in tables:
+        marked = tables[name].select(*cols, *[F.lit(int(n == name)).cast("long").alias(f"n_{n}") for n in tables])
+        rows = marked if rows is None else rows.unionByName(marked)
+    counts = [f"n_{n}" for n in tables]
+    held = rows.groupBy(*cols).agg(*[F.sum(n).alias(n) for n in counts])
+    return held.where(F.least(*counts) != F.greatest(*counts))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.cleanse import clean_column, compare_rules, register_sql, rule_problems_frame
 from tablesync.functions.cleanse import clean_columns as cleanse_columns
-from tablesync.plans.common import latest_source
+from tablesync.plans.common import NAMES, latest_source
 from tablesync.session import job_folder
 from tablesync.sources.snapshot import read_table
 
@@ -49,6 +49,12 @@ def clean_custom_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clean_custom_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact names keeping printable ASCII and accented Latin letters, without outer spaces."""
+    _, src = latest_source(spark, data_dir)
+    return cleanse_columns(src.select("sk", *NAMES), NAMES, " -~\u00c0-\u00ff", "KEEP STRIP", ranges=True)
+
+
 def clean_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """City names as printable ASCII without outer spaces."""
     return _addresses(spark, data_dir).select(*ADDRESS_KEYS, clean_column("city", ":print:", "KEEP STRIP").alias("city"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablesync.functions.cleanse import clean_columns
 from tablesync.functions.compare import change_test
 from tablesync.functions.fingerprint import fingerprint
-from tablesync.operators.load import UPDATE, classify, merge_table, sync_table
+from tablesync.operators.load import INSERT, MISSING, UPDATE, classify, merge_table, sync_table
 from tablesync.operators.scd2 import scd2_load
 from tablesync.plans.common import (
     HISTORY_COLUMNS, LOG_COLUMNS, NAMES, TARGET_COLUMNS, TRACKED, latest_source, load_rows,
@@ -92,6 +92,11 @@ def clean_then_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-key merge whose change test ignores case and trailing spaces."""
+    return _merge(spark, data_dir, "merge_case_insensitive", collation="lcase_rtrim")
+
+
 def initial_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the shared-key target, with stored fingerprints, from load 1."""
     src = load_rows(snapshots(spark, data_dir), 1)
@@ -179,6 +184,20 @@ def sync_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sync(spark, data_dir, "sync_null_safe_hard", part="changes", columns=["action", "src_sk", "tgt_sk", "changed"])
 
 
+def sync_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new values behind every insert, update and delete of the natural-key sync."""
+    _, src = latest_source(spark, data_dir)
+    c = classify(src, read_table(spark, data_dir, "contact_target"), NAMES, TRACKED, source_cols=["sk", *TRACKED])
+    case = F.col("_case")
+    return c.rows.where(case.isin(INSERT, UPDATE, MISSING)).select(
+        F.when(case == MISSING, "DELETE").otherwise(case).alias("action"),
+        F.col("s.sk").alias("src_sk"),
+        F.col("t.sk").alias("tgt_sk"),
+        *[F.col(f"t.{x}").alias(f"old_{x}") for x in TRACKED],
+        *[F.col(f"s.{x}").alias(f"new_{x}") for x in TRACKED],
+    )
+
+
 def initial_load_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load of the own-key target from load 1, keys numbered from 1."""
     src = load_rows(snapshots(spark, data_dir), 1)
@@ -205,6 +224,11 @@ def scd2_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scd2(spark, data_dir, "scd2_checksum", compare="checksum")
 
 
+def scd2_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 load comparing names and values without case and trailing spaces."""
+    return _scd2(spark, data_dir, "scd2_case_insensitive", collation="lcase_rtrim")
+
+
 def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change set of the type-2 load against current versions."""
     return _scd2(spark, data_dir, "scd2_null_safe", part="changes", columns=["action", "src_sk", "tgt_sk", "changed"])

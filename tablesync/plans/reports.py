@@ -11,13 +11,14 @@ from tablesync.functions.fingerprint import fingerprint
 from tablesync.operators.keys import assign_keys
 from tablesync.operators.scd2 import history_at, history_report as _history_report, integrity_problems
 from tablesync.operators.validate import (
-    changed_ids_per_load, fingerprint_collisions, natural_key_duplicates as _namesakes,
+    changed_ids_per_load, count_mismatches, fingerprint_collisions, natural_key_duplicates as _namesakes,
     snapshot_problems, stale_fingerprints as _stale, value_profile,
 )
 from tablesync.plans.common import NAMES, TRACKED, latest_source, snapshots
-from tablesync.sources.snapshot import LOAD_COLUMNS, read_snapshot as _read_snapshot, read_table, table_path
+from tablesync.sources.snapshot import LOAD_COLUMNS, load_rows, read_snapshot as _read_snapshot, read_table, table_path
 
 DIM_COLUMNS = ["sk", "first_name", "last_name", "email", "status", "valid_from", "valid_to", "is_current"]
+RECONCILED_LOAD = 5  # the last load that the stored targets have seen
 REVIEW_INSTANT = dt.datetime(2026, 3, 15)
 
 
@@ -90,3 +91,16 @@ def dim_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions of the contact history that break a type-2 rule."""
     return integrity_problems(read_table(spark, data_dir, "contact_dim"), NAMES)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts that the source extract and the three targets do not hold equally often."""
+    source = load_rows(snapshots(spark, data_dir), RECONCILED_LOAD).select(*LOAD_COLUMNS).distinct()
+    live = F.coalesce(F.col("status") != "D", F.lit(True))
+    tables = {
+        "source": source,
+        "target": read_table(spark, data_dir, "contact_target").where(live),
+        "mirror": read_table(spark, data_dir, "contact_mirror").where(live),
+        "history": read_table(spark, data_dir, "contact_dim").where(F.col("is_current") == "Y"),
+    }
+    return count_mismatches(tables, TRACKED)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.plans.common import HISTORY_COLUMNS, TARGET_COLUMNS
 from tablesync.plans.replay import load_times, merge_apply, read_history, scd2_apply_for, sync_apply
-from tablesync.session import job_folder
-from tablesync.sources.snapshot import SNAPSHOT_SCHEMA
+from tablesync.session import state_folder
+from tablesync.sources.snapshot import SNAPSHOT_SCHEMA, table_path
 from tablesync.sources.store import VersionStore
 from tablesync.streaming.snapshot_stream import SnapshotStreamLoader, snapshot_stream
 
 
 def _run(spark: SparkSession, data_dir: str, job: str, apply) -> VersionStore:
-    work = job_folder(spark, job)
+    work = state_folder(spark, job)
     store = VersionStore(spark, f"{work}/target")
-    stream = snapshot_stream(spark, data_dir, SNAPSHOT_SCHEMA, "contact_snapshot.parquet")
+    stream = snapshot_stream(spark, table_path(data_dir, "contact_snapshot"), SNAPSHOT_SCHEMA)
     return SnapshotStreamLoader(spark, store, apply, work).run(stream)
 
 

@@ -36,3 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tablesync/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def state_folder(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps published versions and its progress.
+
+    With ``spark.tablesync.state`` set to a shared folder, every run of a job uses
+    the same place there: a restart resumes and a new log replaces the old one.
+    Without it each run starts afresh.
+    """
+    root = spark.conf.get("spark.tablesync.state", None)
+    return f"{root.rstrip('/')}/{job}" if root else job_folder(spark, job)

@@ -1,127 +1,64 @@
 """Keep a target current from a stream of snapshot rows.
 
 Rows of one load number form one complete snapshot, but they may arrive over
-many micro-batches and late.  Each micro-batch is staged (idempotently, under
-its batch id, partitioned by load number) together with a one-line summary of
-the extraction-time span of each load it holds, and a load is applied only
-once it is complete:
-
-* while the stream runs, load k counts as complete when rows of a later load
-  have arrived and the event-time watermark -- the latest extraction time seen
-  minus ``lateness`` -- has passed the first extraction time of that later load;
-* when the stream has delivered everything (``availableNow``), every staged
-  load is complete.
+many micro-batches, mixed with other loads and late.  No extraction time can tell
+that a load is complete, so the loader never guesses: it stages every micro-batch
+and applies loads only after the stream has delivered all that is there, up to the
+load that the caller names as the last complete one (by default every staged load).
+Rows of a load that was applied already raise :class:`LateRowsError`; they are
+never skipped.
 
 Loads are applied in ascending order by an ``apply(store, load_no, rows)``
 callable (the replay rules) and published to a
 :class:`~tablesync.sources.store.VersionStore`.  The stream's checkpoint keeps
-its offsets and the store records the last applied load, so a restart neither
-skips nor repeats a load, and a partial snapshot is never applied.  Deciding
-completeness reads only the small per-batch summaries; applying load k reads
-only its own staging partitions.
+its offsets, a batch that runs again overwrites its own staging folder, and the
+store records the last applied load, so a restart neither skips nor repeats a
+load.  Applying a load lists and reads only its own staging partitions.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.sources.store import VersionStore
 
 
+class LateRowsError(RuntimeError):
+    """Rows arrived for a load that was already applied."""
+
+
 class SnapshotStreamLoader:
     """Stage streamed snapshot rows and apply complete loads to a version store."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: VersionStore,
-        apply: Callable,
-        work_dir: str,
-        *,
-        load_col: str = "load_no",
-        time_col: str = "extracted_at",
-        lateness: dt.timedelta = dt.timedelta(days=7),
-    ):
+    def __init__(self, spark: SparkSession, store: VersionStore, apply: Callable, work_dir: str, *, load_col: str = "load_no"):
         self.spark = spark
         self.store = store
         self.apply = apply
         self.staging = f"{work_dir.rstrip('/')}/staging"
         self.checkpoint = f"{work_dir.rstrip('/')}/stream-checkpoint"
         self.load_col = load_col
-        self.time_col = time_col
-        self.lateness = lateness
-
-    def _write_text(self, path: str, text: str) -> None:
-        fs = self.store._fs()
-        out = fs.create(self.store._path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def _spans(self) -> dict[int, tuple[dt.datetime, dt.datetime]]:
-        """First and last extraction time per load, merged from the per-batch summaries."""
-        fs = self.store._fs()
-        folder = self.store._path(f"{self.staging}/_spans")
-        if not fs.exists(folder):
-            return {}
-        spans: dict[int, tuple[dt.datetime, dt.datetime]] = {}
-        jvm = self.spark.sparkContext._jvm
-        for status in fs.listStatus(folder):
-            if not status.getPath().getName().endswith(".json"):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                text = reader.readLine() or "[]"
-            finally:
-                stream.close()
-            for k, first, last in json.loads(text):
-                first, last = dt.datetime.fromisoformat(first), dt.datetime.fromisoformat(last)
-                if k in spans:
-                    first, last = min(first, spans[k][0]), max(last, spans[k][1])
-                spans[k] = (first, last)
-        return spans
-
-    def _apply_ready(self, final: bool) -> None:
-        spans = self._spans()
-        if not spans:
-            return
-        newest_seen = max(last for _, last in spans.values())
-        watermark = newest_seen - self.lateness
+
+    def _staged(self, batch: str = "*") -> set[int]:
+        """Load numbers with staged rows, from folder names alone."""
+        found = self.store._fs().globStatus(self.store._path(f"{self.staging}/batch={batch}/{self.load_col}=*"))
+        return {int(status.getPath().getName().partition("=")[2]) for status in found or []}
+
+    def _applied(self) -> int:
         done = self.store.latest()
-        applied = done.version if done else 0
-        for k in sorted(spans):
-            if k <= applied:
-                continue
-            later = [first for j, (first, _) in spans.items() if j > k]
-            complete = final or (bool(later) and watermark > min(later))
-            if not complete:
-                break
-            rows = self.spark.read.parquet(self.staging).where(F.col(self.load_col) == k).drop("batch")
-            self.apply(self.store, k, rows)
+        return done.version if done else 0
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.staging}/batch={batch_id:012d}"
-        batch.write.mode("overwrite").partitionBy(self.load_col).parquet(folder)
-        summary = (
-            self.spark.read.parquet(folder)
-            .groupBy(self.load_col)
-            .agg(F.min(self.time_col).alias("first"), F.max(self.time_col).alias("last"))
-            .collect()
-        )
-        spans = [[r[self.load_col], r["first"].isoformat(), r["last"].isoformat()] for r in summary]
-        self._write_text(f"{self.staging}/_spans/batch={batch_id:012d}.json", json.dumps(spans))
-        self._apply_ready(final=False)
-
-    def run(self, stream: DataFrame) -> VersionStore:
-        """Process everything available, then apply the remaining complete loads."""
+        name = f"{batch_id:012d}"
+        batch.write.mode("overwrite").partitionBy(self.load_col).parquet(f"{self.staging}/batch={name}")
+        late = sorted(k for k in self._staged(name) if k <= self._applied())
+        if late:
+            raise LateRowsError(f"rows arrived for loads {late}, which were applied already")
+
+    def run(self, stream: DataFrame, complete: int | None = None) -> VersionStore:
+        """Stage everything available, then apply the staged loads up to number ``complete``."""
         query = (
             stream.writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", self.checkpoint)
@@ -129,13 +66,17 @@ class SnapshotStreamLoader:
             .start()
         )
         query.awaitTermination()
-        self._apply_ready(final=True)
+        applied = self._applied()
+        for k in sorted(self._staged()):
+            if applied < k and (complete is None or k <= complete):
+                reader = self.spark.read.schema(stream.schema).option("basePath", self.staging)
+                self.apply(self.store, k, reader.parquet(f"{self.staging}/batch=*/{self.load_col}={k}").select(*stream.columns))
         return self.store
 
 
-def snapshot_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``file_glob``, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def snapshot_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet table at ``path``, one file or a folder of part files, with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a plain path must be a folder, a pattern may match either
