@@ -19,7 +19,13 @@ from tokenizers import Tokenizer
 KNOWN_CHARS = 8_000_000
 """Characters of remembered words at which the memory starts anew."""
 
-_BLANK = r"\x00-\x20\x7f-\xa0̀-ͯ ᠎ -‏ -  -⁯　﻿"
+JOINED_WORDS = 256
+"""New words that are encoded as one text, which costs less than a call for each."""
+
+_BLANK = (
+    r"\x00-\x20\x7f-\xa0\u0300-\u036f\u1680\u180e\u2000-\u200f"
+    r"\u2028-\u202f\u205f-\u206f\u3000\ufeff"
+)
 _WHOLE = re.compile(rf"\n?[^{_BLANK}](?:[\s\S]*[^{_BLANK}])?")
 """A piece between two spaces that can be encoded on its own."""
 
@@ -29,23 +35,48 @@ def _spaced(piece: str) -> str:
     return piece if piece[:1] == "\n" else " " + piece
 
 
-class _Known(dict):
-    """Number of each piece; pieces that need their neighbours get -1."""
+class _Numbers(dict):
+    """Consecutive numbers for texts, in the order in which they are first asked for."""
 
     def __init__(self) -> None:
         self.count = 0
-        self.fresh: list[str] = []  # numbered words that are still to be encoded
+        self.fresh: list[str] = []  # numbered texts that are still to be encoded
 
-    def add(self, word: str) -> int:
-        self.fresh.append(word)
+    def add(self, text: str) -> int:
+        self.fresh.append(text)
         self.count += 1
         return self.count - 1
 
+
+class _Words(_Numbers):
+    """Number of each piece with its blank; pieces that need their neighbours get -1."""
+
     def __missing__(self, piece: str) -> int:
-        self[piece] = number = self.add(_spaced(piece)) if _WHOLE.fullmatch(piece) else -1
+        plain = piece and piece.isascii() and piece.isprintable()  # most words, and quickly told
+        self[piece] = number = self.add(_spaced(piece)) if plain or _WHOLE.fullmatch(piece) else -1
+        return number
+
+
+class _Runs(_Numbers):
+    """Number of each text that is encoded exactly as it is."""
+
+    def __missing__(self, text: str) -> int:
+        self[text] = number = self.add(text)
         return number
 
 
+class _Ids:
+    """The ids of numbered texts, one after another."""
+
+    def __init__(self) -> None:
+        self.flat = np.zeros(0, dtype=np.uint32)
+        self.ends = np.zeros(1, dtype=np.int64)
+
+    def extend(self, flat: np.ndarray, counts: np.ndarray) -> None:
+        self.flat = np.concatenate([self.flat, flat])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+
+
 class TextEncoder:
     """Encodes batches of texts with a tokenizer file; special tokens' strings are plain text."""
 
@@ -53,58 +84,83 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)  # bytes of text behind each id
+        for token, i in vocabulary.items():
+            self.widths[i] = len(token.removesuffix("</w>"))
+        self.blank = int(self.widths[self._encode([" a"])[0]].sum()) - 1  # 0 if blanks leave no ids
         self._forget()
 
     def _forget(self) -> None:
-        self.known = _Known()
-        self.starts: dict[str, int] = {}
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
+        self.words, self.runs = _Words(), _Runs()
+        self.word_ids, self.run_ids = _Ids(), _Ids()
         self.chars = 0
 
-    def _literal(self, text: str) -> int:
-        found = self.starts.get(text)
-        if found is None:
-            found = self.starts[text] = self.known.add(text)
-        return found
-
-    def _numbers(self, text: str) -> np.ndarray:
-        pieces = text.replace("\n", " \n").split(" ")
-        numbers = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        if numbers.min() >= 0 and pieces[0][0] != "\n":
-            numbers[0] = self._literal(pieces[0])
-            return numbers
-        out, run = [], pieces[0]
-        whole = numbers >= 0
-        for i in range(1, len(pieces)):
-            if whole[i] and whole[i - 1]:
-                out.append(self._literal(run) if run is not None else int(numbers[i - 1]))
-                run = None
-            else:
-                if run is None:
-                    run = _spaced(pieces[i - 1])
-                run += _spaced(pieces[i])
-        out.append(self._literal(run) if run is not None else int(numbers[-1]))
-        return np.array(out, dtype=np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, and each text's end points in them."""
-        if self.chars > KNOWN_CHARS:
-            self._forget()
-        numbers = [self._numbers(t) if t else np.zeros(0, dtype=np.int64) for t in texts]
-        fresh, self.known.fresh = self.known.fresh, []
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype=np.uint32) for e in found]
+
+    def _learn_words(self) -> None:
+        """Encode new words in joined texts, cut where the bytes behind the ids reach a word's end."""
+        fresh, self.words.fresh = self.words.fresh, []
+        groups = [fresh[i : i + JOINED_WORDS] for i in range(0, len(fresh), JOINED_WORDS)]
+        flat, counts = [], []
+        for group, ids in zip(groups, self._encode(["".join(g) for g in groups])):
+            sizes = np.fromiter((len(w.encode()) for w in group), np.int64, len(group)) - 1 + self.blank
+            ends, reached = np.cumsum(sizes), np.cumsum(self.widths[ids])
+            cuts = np.searchsorted(reached, ends)
+            if len(reached) == 0 or reached[-1] != ends[-1] or (reached[cuts] != ends).any():
+                alone = self._encode(group)  # the tokenizer changed the length of some word
+                ids, cuts = np.concatenate(alone), np.cumsum([len(a) for a in alone]) - 1
+            flat.append(ids)
+            counts.append(np.diff(cuts, prepend=-1))
+        if fresh:
+            self.word_ids.extend(np.concatenate(flat), np.concatenate(counts))
+            self.chars += sum(map(len, fresh))
+
+    def _learn_runs(self) -> None:
+        fresh, self.runs.fresh = self.runs.fresh, []
         if fresh:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(ends[-1]))
-            self.ids = np.concatenate([self.ids, flat])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
+            found = self._encode(fresh)
+            self.run_ids.extend(np.concatenate(found), np.array([len(f) for f in found]))
             self.chars += sum(map(len, fresh))
-        order = np.concatenate([np.zeros(0, dtype=np.int64), *numbers])
-        spans = self.ends[order + 1] - self.ends[order]
-        upto = np.concatenate([[0], np.cumsum(spans)])
-        ids = self.ids[np.repeat(self.ends[order] - upto[:-1], spans) + np.arange(upto[-1])]
-        return ids, upto[np.cumsum([0, *map(len, numbers)])]
+
+    def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, and each text's end points in them; null reads as empty."""
+        if self.chars > KNOWN_CHARS:
+            self._forget()
+        if not len(texts):
+            return np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        bounds = pieces.offsets.to_numpy().astype(np.int64)
+        coded = pieces.flatten().dictionary_encode()
+        distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        numbers = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))[which]
+
+        # A token may reach over a blank next to a piece that is not whole, so those
+        # pieces are encoded with their neighbours, and so is a text's first one.
+        whole = numbers >= 0
+        heads = whole.copy()
+        heads[1:] &= whole[:-1]
+        heads[bounds[:-1]] = True
+        at = np.append(np.flatnonzero(heads), len(numbers))
+        first = np.zeros(len(numbers), dtype=bool)
+        first[bounds[:-1]] = True
+        numbers = numbers[at[:-1]]
+        own = np.flatnonzero(first[at[:-1]] | (np.diff(at) > 1) | (numbers < 0))
+        for i in own.tolist():
+            run = [distinct[k] for k in which[at[i] : at[i + 1]].tolist()]
+            lead = run[0] if first[at[i]] else _spaced(run[0])
+            numbers[i] = self.runs[lead + "".join(map(_spaced, run[1:]))]
+        self._learn_words()
+        self._learn_runs()
+
+        numbers[own] += self.words.count  # runs come after all words
+        starts = np.concatenate([self.word_ids.ends, self.run_ids.ends[1:] + self.word_ids.ends[-1]])
+        held = pa.LargeListArray.from_arrays(starts, np.concatenate([self.word_ids.flat, self.run_ids.flat]))
+        found = held.take(pa.array(numbers))
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[np.searchsorted(at, bounds)]
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
@@ -117,7 +173,7 @@ def encoder(path: str) -> TextEncoder:
     return _ENCODERS[path]
 
 
-def encode_documents(path: str, texts: pa.Array, end_id: int, size: int = 1_000_000):
+def encode_documents(path: str, texts: pa.Array, end_id: int, size: int = 4_000_000):
     """Yield ``ids, ends`` for runs of about ``size`` bytes of texts, each closed by ``end_id``."""
     tool, first = encoder(path), 0
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
@@ -126,6 +182,6 @@ def encode_documents(path: str, texts: pa.Array, end_id: int, size: int = 1_000_
         while last < len(texts) and (last == first or held + sizes[last] <= size):
             held += sizes[last]
             last += 1
-        ids, ends = tool.encode([t or "" for t in texts.slice(first, last - first).to_pylist()])
+        ids, ends = tool.encode(texts.slice(first, last - first))
         yield np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
         first = last
