@@ -7,9 +7,9 @@ from pathlib import Path
 
 import duckdb
 
-from tablesync.plans import cleansing, edits, loads, replay, reports, streams
+from tablesync.plans import cleansing, edits, history, loads, replay, reports, streams
 
-PLAN_MODULES = (loads, reports, edits, cleansing, replay, streams)
+PLAN_MODULES = (loads, reports, edits, cleansing, history, replay, streams)
 
 
 def job(name: str):
