@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tablesync.llm.staging import Staging
 
 
-def _hang_larger(edges: DataFrame) -> DataFrame:
+def _hang_larger(edges: DataFrame, staging: Staging) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node next to it."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = staging.save(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
     return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _hang_smaller(edges: DataFrame) -> DataFrame:
+def _hang_smaller(edges: DataFrame, staging: Staging) -> DataFrame:
     """Hang every smaller neighbour of a node, and the node, on the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = staging.save(edges.groupBy("u").agg(F.min("v").alias("m")))
     moved = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
@@ -28,8 +28,9 @@ def components(edges: DataFrame, staging: Staging) -> DataFrame:
     ``edges`` has two integer columns ``u`` and ``v``; direction, repeats and
     self-loops do not matter.  Returns ``node, component`` for every node that is
     not itself the smallest of its component.  The two steps alternate until the
-    edges stop changing, which takes about log(n) rounds even on long chains; a
-    node with very many neighbours is aggregated before its rows are moved.
+    edges stop changing, which takes about log(n) rounds even on long chains.  The
+    smallest neighbours are written before they are joined to the edges again, so
+    that Spark can split the rows of a node with very many neighbours.
     """
     now = staging.save(
         edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
@@ -40,4 +41,5 @@ def components(edges: DataFrame, staging: Staging) -> DataFrame:
         if seen == state or not seen[0]:
             return now.select(F.col("u").alias("node"), F.col("v").alias("component"))
         state = seen
-        now = staging.save(_hang_smaller(_hang_larger(now)))
+        larger = staging.save(_hang_larger(now, staging))
+        now = staging.save(_hang_smaller(larger, staging))

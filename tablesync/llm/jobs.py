@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from tablesync.llm.html_text import extract_main_text
 from tablesync.llm.jaccard_join import jaccard_groups
 from tablesync.llm.language import identify, train
+from tablesync.llm.manifest import fold, leaf_hash, manifest, proof_hash
 from tablesync.llm.mixing import mix_sources
+from tablesync.llm.near_copies import near_copies
 from tablesync.llm.packing import cut_documents, pack
 from tablesync.llm.personal_data import KINDS, mark_personal_data
 from tablesync.llm.quality import judge, learn_rules, text_statistics, training_rows
+from tablesync.llm.resampling import resample
 from tablesync.llm.staging import Staging
 from tablesync.llm.token_files import read_token_files, write_token_files
 from tablesync.llm.vantage import nearest_by_product
@@ -90,3 +94,28 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, checked against texts of which a third were lower-cased since."""
+    docs = read_table(spark, data_dir, "documents")
+    known = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select(
+        "doc_id", "lang", leaf_hash([*known, F.col("text")]).alias("leaf"), F.when(changed, leaf_hash([*known, lowered])).alias("now")
+    )
+    proven = manifest(leaves, "doc_id", "lang", Staging(spark, "manifest"))
+    folded = fold(F.coalesce("now", "leaf"), F.col("path"))
+    found = proven.select("doc_id", "leaf", "subroot", "root", proof_hash(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose sets of 4-word shingles overlap by 80 % or more, and which of them stays."""
+    return near_copies(read_table(spark, data_dir, "documents"), words=4, percent=80)
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), Staging(spark, "resample"))
