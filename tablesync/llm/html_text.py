@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tablesync.llm.boosting import BoostedTrees
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-SILENT = set("head script style template noscript title iframe object svg math select textarea button option datalist".split())
+MATH = set("math maction menclose merror mfrac mglyph mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+INLINE = MATH | set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+SILENT = set("head script style template noscript title iframe object svg annotation annotation-xml select textarea button option datalist".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDS = set("ul ol dl table article section div main body aside nav header footer form blockquote".split())
 TAGS = ["p", "h1", "h2", "li", "a", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "ul", "table"]

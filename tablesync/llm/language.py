@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablesync.llm.shingles import CHUNK_BYTES, text_bytes
 
@@ -28,6 +27,7 @@ UNKNOWN = "und"
 TRAINING_DOCS = 20_000
 """About how many labelled documents of each language are used, picked by a hash."""
 
+_BLANK = 32
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 
@@ -64,8 +64,11 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     while first < len(bounds) - 1:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES // 2, side="right")) - 1)
         part = _FOLD[raw[bounds[first] : bounds[last]]]
-        part = np.concatenate([part, np.full(2, 32, dtype=np.uint32)])
-        grams = (part[:-2] * np.uint32(0x9E3779B1) + part[1:-1] * np.uint32(0x85EBCA77) + part[2:] * np.uint32(0xC2B2AE3D))
+        second, third = np.full_like(part, _BLANK), np.full_like(part, _BLANK)
+        second[:-1], third[:-2] = part[1:], part[2:]
+        final = bounds[first + 1 : last + 1][np.diff(bounds[first : last + 1]) > 0] - bounds[first] - 1
+        second[final] = third[final] = third[final - 1] = _BLANK  # a text is followed by blanks, not by the next text
+        grams = part * np.uint32(0x9E3779B1) + second * np.uint32(0x85EBCA77) + third * np.uint32(0xC2B2AE3D)
         yield first, (grams * np.uint32(0x27D4EB2F)) >> np.uint32(17), bounds[first : last + 1] - bounds[first]
         first = last
 
@@ -122,6 +125,7 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
     odds = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True)))
     odds /= odds.sum(axis=1, keepdims=True)
     best = odds.argmax(axis=1)
+    odds = odds.round(9)  # the last bits may depend on a text's place in its batch
     score = np.where(known, odds.max(axis=1), 0.0)
     second = np.sort(odds, axis=1)[:, -2] if k > 1 else np.zeros(n)
     names = [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, known)]
@@ -131,20 +135,16 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred, score, ambiguous``.
 
-    Only ``text`` is looked at.  A null text or one without a letter is ``und`` with
+    A row's own ``text`` alone decides, wherever the row stands.  A null text or one without a letter is ``und`` with
     score 0.  Columns of ``docs`` with the names of the added ones are replaced.
     """
     added = ["lang_pred", "score", "ambiguous"]
     docs = docs.drop(*added)
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    place = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, score, ambiguous = predict(batch.column(place), sent.value)
-            more = [pa.array(names, pa.string()), pa.array(score, pa.float64()), pa.array(ambiguous, pa.bool_())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *more], names=[*batch.schema.names, *added])
+    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        names, score, ambiguous = predict(texts, sent.value)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(ambiguous)], names=added)
 
-    schema = StructType(list(docs.schema.fields))
-    schema = schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
-    return docs.mapInArrow(run, schema)
+    return docs.withColumn("_found", found(F.col("text").cast("string"))).select(*docs.columns, "_found.*")

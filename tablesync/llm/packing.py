@@ -5,7 +5,7 @@ packed by best-fit decreasing.  Dual feasible functions give a number of
 sequences that no packing of the partition can beat, and another for the whole
 corpus.  While the corpus takes more than its own, the partitions that miss theirs
 (or all, if none does) pool what lies in their unfilled sequences, deal it anew
-into partitions of twice the size and pack again, and keep what saves sequences.
+and pack again, until a turn saves no sequence.
 """
 
 from __future__ import annotations
@@ -19,15 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.staging import Staging
-from tablesync.llm.tokens import encode_documents
+from tablesync.llm.tokens import TextEncoder, encode_documents
 
 PARTITION_PIECES = 50_000
 """Pieces that one task packs at first, on average."""
 
-ROUNDS = 3
-"""Most times that pieces of unfilled sequences are dealt anew."""
-
-
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Encode documents and cut those longer than ``capacity`` into full pieces.
 
@@ -37,9 +33,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = TextEncoder(tokenizer)
         for batch in batches:
             at = 0
-            for ids, ends in encode_documents(tokenizer, batch.column(1), end_id):
+            for ids, ends in encode_documents(tool, batch.column(1), end_id):
                 raw, rows = ids.astype("<u4").tobytes(), []
                 for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
                     cuts = [0, *range((b - a) % capacity or min(capacity, b - a), b - a + 1, capacity)]
@@ -121,33 +118,35 @@ def pack(pieces: DataFrame, capacity: int, staging: Staging) -> DataFrame:
             sequence_id=(deal << 32) + bins, offset=places, deal=deal, least=fewest_sequences(np.bincount(lengths, minlength=capacity + 1), capacity)
         )
 
-    def deal(these: DataFrame, first: int, seed: int) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
-        count = max(1, -(-these.count() // (PARTITION_PIECES << seed)))
-        keys = [F.col(c) for c in names]
-        number = (F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(count)) + first).cast("int")
-        packed = staging.save(these.select(*names).withColumn("deal", number).groupBy("deal").applyInPandas(run, out_schema))
-        found = packed.groupBy("deal").agg(F.count_distinct("sequence_id"), F.first("least")).collect()
-        return packed, {d: (n, least) for d, n, least in found}
+    def deal(these: DataFrame, first: int, turn: int) -> tuple[DataFrame, DataFrame]:
+        """Pack rows in new partitions numbered from ``first``; also each one's number of sequences and bound."""
+        count = max(1, -(-these.count() // (PARTITION_PIECES * min(turn + 1, 4))))
+        number = F.pmod(F.xxhash64(F.lit(turn), *[F.col(c) for c in names]), F.lit(count)) + first
+        packed = staging.save(these.select(*names).withColumn("deal", number.cast("int")).groupBy("deal").applyInPandas(run, out_schema))
+        return packed, staging.save(packed.groupBy("deal").agg(F.count_distinct("sequence_id").alias("used"), F.first("least").alias("own")))
+
+    def total(sizes: DataFrame) -> tuple[int, int]:
+        """Sequences of all partitions, and the number to give the next one."""
+        used, last = sizes.agg(F.sum("used"), F.max("deal")).first()
+        return used or 0, (last or 0) + 1
 
-    packed, state = deal(rows, 0, 0)
-    dealt, total = max(state, default=0) + 1, sum(n for n, _ in state.values())
+    packed, sizes = deal(rows, 0, 0)
     held = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in rows.groupBy("length").count().collect():
         held[length] = count
-    least = fewest_sequences(held, capacity)
-    for turn in range(1, ROUNDS + 1):
-        if total <= least or len(state) < 2:
-            break
-        gaps = [d for d, (n, own) in state.items() if n > own]
-        gaps = gaps if len(gaps) > 1 else list(state)
-        open_ = packed.where(F.col("deal").isin(gaps)).groupBy("sequence_id").agg(F.sum("length").alias("held"))
+    least, turn = fewest_sequences(held, capacity), 0
+    used, dealt = total(sizes)
+    while used > least and sizes.count() > 1:
+        turn += 1
+        gaps = sizes.where("used > own").select("deal")
+        gaps = gaps if gaps.count() > 1 else sizes.select("deal")
+        open_ = packed.join(gaps, "deal", "left_semi").groupBy("sequence_id").agg(F.sum("length").alias("held"))
         open_ = staging.save(open_.where(F.col("held") < capacity).select("sequence_id"))
         again, fresh = deal(packed.join(open_, "sequence_id", "left_semi"), dealt, turn)
-        dealt = max(dealt, *(d + 1 for d in fresh))
-        saved = open_.count() - sum(n for n, _ in fresh.values())
+        saved = open_.count() - total(fresh)[0]
         if saved <= 0:
-            continue
+            break
         packed = staging.save(packed.join(open_, "sequence_id", "left_anti").unionByName(again))
-        state = {d: n for d, n in state.items() if d not in gaps} | fresh
-        total -= saved
+        sizes = staging.save(sizes.join(gaps, "deal", "left_anti").unionByName(fresh))
+        used, dealt = used - saved, total(fresh)[1]
     return packed.drop("deal", "least")

@@ -71,11 +71,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 def word_features(word: str) -> list[str]:
     """What the field sees of a word: its shape, its digits and its ends."""
-    word = word[:64]
     shape = re.sub(r"[a-z]+", "x", re.sub(r"[A-Z]+", "X", re.sub(r"[0-9]", "0", word)))
     short = re.sub(r"0+", "0", re.sub(r"[^\x00-\x7f]+", "u", shape))
     digits = shape.count("0")
-    return ["bias", f"shape={shape[:24]}", f"short={short[:16]}", f"digits={min(digits, 20)}", f"first={short[0]}", f"last={short[-1]}", f"letters={'x' in short or 'X' in short}", f"at={'@' in word}"]
+    valid = 13 <= digits <= 19 and passes_luhn("".join(re.findall("[0-9]", word)))
+    shape, short_shape = (s if len(s) <= 24 else "long" for s in (shape, short))
+    return ["bias", f"shape={shape}", f"short={short_shape}", f"digits={min(digits, 20)}", f"valid={valid}", f"first={short[0]}", f"last={short[-1]}", f"letters={'x' in short or 'X' in short}", f"at={'@' in word}"]
 
 
 def labelled_table(rows: int = 1000, seed: int = 7) -> list[tuple[list[str], list[int]]]:
@@ -85,6 +86,19 @@ def labelled_table(rows: int = 1000, seed: int = 7) -> list[tuple[list[str], lis
     def d(n: int) -> str:
         return "".join(rng.choice("0123456789") for _ in range(n))
 
+    def card() -> str:
+        """A number whose check digit is right."""
+        body = d(15)
+        return next(body + c for c in "0123456789" if passes_luhn(body + c))
+
+    def broken() -> str:
+        """A number of the same length that is no card's."""
+        number = card()
+        return number[:-1] + rng.choice([c for c in "0123456789" if c != number[-1]])
+
+    def fours(mark: str) -> str:
+        return mark.join(re.findall("....", card()))
+
     def name() -> str:
         return "".join(rng.choice("abdeilmnorst") for _ in range(rng.randint(2, 9)))
 
@@ -94,9 +108,9 @@ def labelled_table(rows: int = 1000, seed: int = 7) -> list[tuple[list[str], lis
     spans = {
         1: [lambda: f"{name()}@{name()}", lambda: f"{name()}.{d(2)}@{name()}.example.com", lambda: f"{name()}{d(2)}[@]{name()}.org", lambda: f"<{name()}@{name()}.net>"],
         2: [lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)), lambda: "[.]".join(str(rng.randint(0, 255)) for _ in range(4))],
-        3: [lambda: d(16), lambda: f"{d(4)} {d(4)} {d(4)} {d(4)}", lambda: f"{d(4)}.{d(4)}.{d(4)}.{d(4)}", lambda: f"{d(4)}-{d(4)}-{d(4)}-{d(4)}"],
+        3: [card, lambda: fours(" "), lambda: fours("."), lambda: fours("-")],
         4: [lambda: f"+{d(1)} ({d(3)}) {d(3)}-{d(4)}", lambda: f"({d(3)}) {d(3)}-{d(4)}", lambda: f"{d(3)}-{d(3)}-{d(4)}", lambda: f"+{d(2)} {d(3)} {d(7)}", lambda: f"{d(3)}.{d(3)}.{d(4)}"],
-        0: [lambda: d(rng.randint(1, 5)), lambda: f"{d(1)}.{d(1)}", lambda: f"{d(2)}:{d(2)}", lambda: f"${d(3)}.{d(2)}", lambda: f"{d(2)}/{d(2)}/20{d(2)}", lambda: f"20{d(2)}-{d(2)}-{d(2)}", lambda: f"{d(2)}%", lambda: f"{name()}{d(1)}", lambda: f'"{hashlib.md5(d(5).encode()).hexdigest()}"', lambda: f"v{d(1)}.{d(2)}.{d(1)}", lambda: f"{d(1)},{d(3)},{d(3)}", lambda: f"{d(3)} {d(3)}", lambda: f"ISBN {d(3)}-{d(10)}", lambda: f"{d(rng.randint(6, 12))}", lambda: f"@{name()}", lambda: "@"],
+        0: [broken, broken, lambda: d(rng.randint(1, 5)), lambda: f"{d(1)}.{d(1)}", lambda: f"{d(2)}:{d(2)}", lambda: f"${d(3)}.{d(2)}", lambda: f"{d(2)}/{d(2)}/20{d(2)}", lambda: f"20{d(2)}-{d(2)}-{d(2)}", lambda: f"{d(2)}%", lambda: f"{name()}{d(1)}", lambda: f'"{hashlib.md5(d(5).encode()).hexdigest()}"', lambda: f"v{d(1)}.{d(2)}.{d(1)}", lambda: f"{d(1)},{d(3)},{d(3)}", lambda: f"{d(3)} {d(3)}", lambda: f"ISBN {d(3)}-{d(10)}", lambda: f"{d(rng.randint(6, 12))}", lambda: f"@{name()}", lambda: "@"],
     }
     out = []
     for _ in range(rows):
@@ -235,7 +249,9 @@ def find_spans(texts: list[str], field: WordField) -> list[tuple[list[Span], lis
                 end = chain[until - 1][1] - (len(part) - len(part.rstrip(".,;:!?>]\"'*#$%&|")))
                 kind = KINDS[labels[t] - 1]
                 fewest, most = DIGITS[kind]
-                if fewest <= len(re.findall("[0-9]", texts[i][start:end])) <= most and (kind != "email" or "@" in texts[i][start:end]):
+                digits = "".join(re.findall("[0-9]", texts[i][start:end]))
+                sound = passes_luhn(digits) if kind == "card" else kind != "email" or "@" in texts[i][start:end]
+                if sound and fewest <= len(digits) <= most:
                     added[i].append((start, kind, end))
             t = until
     for i, spans in enumerate(added):

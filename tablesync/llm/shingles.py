@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 """Texts are hashed in runs of about this many bytes, which bounds the work arrays."""
 
 _MUL = np.uint64(0x9E3779B97F4A7C15)

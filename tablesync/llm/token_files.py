@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablesync.llm import simple8b
 from tablesync.llm.files import open_store
 from tablesync.llm.staging import Staging
-from tablesync.llm.tokens import encode_documents
+from tablesync.llm.tokens import TextEncoder, encode_documents
 
 INDEX = "doc_id long, part int, file string, at long, n_tokens long"
 
@@ -39,13 +39,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, staging: Sta
         name = f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.s8b"
         store, path = open_store(name)
         store.create_dir(path.rpartition("/")[0], recursive=True)
-        index, done = [], 0
+        index, done, tool = [], 0, TextEncoder(tokenizer)
 
         def ids() -> Iterator[np.ndarray]:
             nonlocal done
             for batch in batches:
                 lengths = []
-                for found, ends in encode_documents(tokenizer, batch.column(1), end_id):
+                for found, ends in encode_documents(tool, batch.column(1), end_id):
                     lengths.append(np.diff(ends))
                     yield found
                 counts = np.concatenate([np.zeros(0, dtype=np.int64), *lengths])

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KNOWN_CHARS = 8_000_000
+KNOWN_CHARS = 3_000_000
 """Characters of remembered words at which the memory starts anew."""
 
 JOINED_WORDS = 256
@@ -78,12 +78,14 @@ class _Ids:
 
 
 class TextEncoder:
-    """Encodes batches of texts with a tokenizer file; special tokens' strings are plain text."""
+    """Encodes batches of texts with a tokenizer file, as the tokenizer itself would.
+
+    Make one for each task, so that its memory goes when the task ends.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)  # bytes of text behind each id
         for token, i in vocabulary.items():
@@ -163,19 +165,9 @@ class TextEncoder:
         return found.flatten().to_numpy(), found.offsets.to_numpy()[np.searchsorted(at, bounds)]
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
-
-
-def encoder(path: str) -> TextEncoder:
-    """The process's encoder for a tokenizer file."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
-
-
-def encode_documents(path: str, texts: pa.Array, end_id: int, size: int = 4_000_000):
+def encode_documents(tool: TextEncoder, texts: pa.Array, end_id: int, size: int = 2_000_000):
     """Yield ``ids, ends`` for runs of about ``size`` bytes of texts, each closed by ``end_id``."""
-    tool, first = encoder(path), 0
+    first = 0
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     while first < len(texts):
         last, held = first, 0

@@ -10,26 +10,34 @@ more, which is faster and can miss neighbours, and a factor of one is exact.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_VECTORS = 20_000
-"""Vectors of one shard, on average."""
+SHARD_VECTORS = 50_000
+"""Vectors of one shard at most, on average."""
+
+SHARD_LEAST = 2_000
+"""Vectors below which another shard is not worth its copy of the queries."""
 
 LEAF = 512
-"""Vectors below which a tree node is searched as a whole."""
+"""Vectors up to which a tree node is searched as a whole."""
 
-QUERY_BLOCK = 4_000
-"""Queries that one task answers at a time, on average."""
+QUERY_BLOCK = 2_000
+"""Queries that a task answers at a time."""
+
+_CLOSE = 1e-7
+"""How far rounding may move a distance between vectors of length one or less."""
 
 
 class VantageTree:
     """A tree over the rows of ``points``."""
 
-    def __init__(self, points: np.ndarray, seed: int = 0):
-        self.points = points
+    def __init__(self, points: np.ndarray, leaf: int, seed: int = 0):
+        self.points, self.leaf = points, leaf
         rng = np.random.default_rng(seed)
         self.nodes: list[tuple] = []  # (vantage, radius, inner, outer), or (None, rows)
         self.root = self._build(np.arange(len(points)), rng)
@@ -37,7 +45,7 @@ class VantageTree:
     def _build(self, rows: np.ndarray, rng: np.random.Generator) -> int:
         at = len(self.nodes)
         self.nodes.append(None)
-        if len(rows) <= LEAF:
+        if len(rows) <= self.leaf:
             self.nodes[at] = (None, rows)
             return at
         vantage = rows[rng.integers(len(rows))]
@@ -53,7 +61,7 @@ class VantageTree:
         reach = np.full(len(queries), np.inf)
 
         def visit(at: int, who: np.ndarray, least: np.ndarray) -> None:
-            ok = least * factor <= reach[who] + 1e-9
+            ok = least * factor <= reach[who] + _CLOSE
             who, least = who[ok], least[ok]
             if not len(who):
                 return
@@ -73,75 +81,125 @@ class VantageTree:
         visit(self.root, np.arange(len(queries)), np.zeros(len(queries)))
 
 
-def nearest(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, factor: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of each query's best ``count`` rows other than itself; -inf fills up."""
-    length = max(float((vectors**2).sum(axis=1).max()), 0.0)
-    lift = np.sqrt(np.maximum(0, length - (vectors**2).sum(axis=1)))
-    tree = VantageTree(np.column_stack([vectors, lift]))
-    best_ids = np.full((len(queries), count), -1, dtype=np.int64)
-    best = np.full((len(queries), count), -np.inf)
-    square = (queries**2).sum(axis=1) + length
-
-    def offer(who: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        products = np.round(queries[who] @ vectors[rows].T, 12)  # equal vectors get equal products
-        products[query_ids[who][:, None] == ids[rows][None, :]] = -np.inf
-        better = (products >= best[who][:, -1:]) & (products > -np.inf)
-        width = int(better.sum(axis=1).max())
-        if width:
-            some = better.any(axis=1)
-            mine, products = who[some], np.where(better[some], products[some], -np.inf)
-            top = np.argpartition(-products, min(width, len(rows) - 1), axis=1)[:, :width]
-            values = np.concatenate([best[mine], np.take_along_axis(products, top, axis=1)], axis=1)
-            names = np.concatenate([best_ids[mine], ids[rows][top]], axis=1)
-            order = np.lexsort((names, -values), axis=1)[:, :count]
-            best[mine] = np.take_along_axis(values, order, axis=1)
-            best_ids[mine] = np.take_along_axis(names, order, axis=1)
-        return np.sqrt(np.maximum(0, square[who] - 2 * best[who][:, -1]))
-
-    tree.search(np.column_stack([queries, np.zeros(len(queries))]), count, factor, offer)
-    place = np.argsort(ids, kind="stable")
-    at = place[np.minimum(np.searchsorted(ids, best_ids, sorter=place), len(ids) - 1)]
-    exact = np.einsum("qd,qkd->qk", queries, vectors[at])
-    return best_ids, np.where(np.isneginf(best), -np.inf, exact)
-
-
-def nearest_by_product(rows: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.0) -> DataFrame:
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Length of each row, without overflow."""
+    most = np.abs(vectors).max(axis=1)
+    return most * np.linalg.norm(vectors / most[:, None], axis=1)
+
+
+def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner product of each query with each of its own ``vectors``, summed in one fixed order."""
+    out = np.zeros(vectors.shape[:2])
+    for d in range(queries.shape[1]):
+        out += queries[:, d, None] * vectors[:, :, d]
+    return out
+
+
+class Shard:
+    """Vectors without a zero row, ready to be searched."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf: int):
+        self.ids, self.vectors = ids, vectors
+        lengths = _lengths(vectors)
+        self.unit = np.exp2(np.ceil(np.log2(lengths)))  # exact to divide by
+        self.level = vectors / self.unit[:, None]
+        self.longest = float(lengths.max())
+        scaled = vectors / self.longest
+        self.tree = VantageTree(np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))]), leaf)
+
+    def nearest(self, names: np.ndarray, queries: np.ndarray, count: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and inner products of each query's best ``count`` rows other than itself; -inf fills up.
+
+        The search ranks products rounded to twelve digits of the vector's length, so
+        that equal vectors tie; what it finds gets its product anew.
+        """
+        asked = queries / _lengths(queries)[:, None]
+        best_rows = np.full((len(queries), count), -1, dtype=np.int64)
+        best_ids = np.full((len(queries), count), -1, dtype=np.int64)
+        best = np.full((len(queries), count), -np.inf)
+
+        def offer(who: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            found = np.round(asked[who] @ self.level[rows].T, 12) * self.unit[rows]
+            found[names[who][:, None] == self.ids[rows][None, :]] = -np.inf
+            better = (found >= best[who][:, -1:]) & (found > -np.inf)
+            width = int(better.sum(axis=1).max())
+            if width:
+                some = better.any(axis=1)
+                mine, found = who[some], np.where(better[some], found[some], -np.inf)
+                top = np.argpartition(-found, min(width, len(rows) - 1), axis=1)[:, :width]
+                values = np.concatenate([best[mine], np.take_along_axis(found, top, axis=1)], axis=1)
+                places = np.concatenate([best_rows[mine], rows[top]], axis=1)
+                ids = np.concatenate([best_ids[mine], self.ids[rows][top]], axis=1)
+                order = np.lexsort((ids, -values), axis=1)[:, :count]
+                best[mine] = np.take_along_axis(values, order, axis=1)
+                best_rows[mine] = np.take_along_axis(places, order, axis=1)
+                best_ids[mine] = np.take_along_axis(ids, order, axis=1)
+            return np.sqrt(np.maximum(0, 2 - 2 * best[who][:, -1] / self.longest))
+
+        self.tree.search(np.column_stack([asked, np.zeros(len(asked))]), count, factor, offer)
+        return best_ids, np.where(np.isneginf(best), -np.inf, products(queries, self.vectors[best_rows]))
+
+
+def _search(count: int, factor: float, leaf: int):
+    """Answers from rows ``shard, size, asks, vec_id, v`` in order: a shard's vectors, then its queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, rows, shard = None, [], None
+        for batch in batches:
+            spot = np.stack([batch.column(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3)], axis=1)
+            cuts = [0, *(np.flatnonzero((spot[1:] != spot[:-1]).any(axis=1)) + 1).tolist(), len(spot)]
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                if first == last:
+                    continue
+                group, asks = tuple(spot[first, :2].tolist()), bool(spot[first, 2])
+                if group != now:
+                    now, rows, shard = group, [], None
+                part = batch.slice(first, last - first)
+                ids, v = part.column(3).to_numpy(), part.column(4).flatten().to_numpy().reshape(last - first, -1)
+                if not asks:
+                    rows.append((ids, v))
+                elif rows or shard:
+                    if shard is None:
+                        shard, rows = Shard(*(np.concatenate(side) for side in zip(*rows)), leaf), []
+                    for at in range(0, len(ids), QUERY_BLOCK):
+                        names = ids[at : at + QUERY_BLOCK]
+                        found, score = shard.nearest(names, v[at : at + QUERY_BLOCK], count, factor)
+                        kept = score.ravel() > -np.inf
+                        out = [np.repeat(names, count)[kept], found.ravel()[kept], score.ravel()[kept]]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=["query_id", "vec_id", "score"])
+
+    return run
+
+
+def nearest_by_product(
+    rows: DataFrame, queries: DataFrame, count: int = 20, factor: float = 1.0, leaf: int = LEAF
+) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``count`` rows with the largest inner product.
 
     Both tables have ``vec_id`` and ``embedding``.  A row is no neighbour of the
     query with its own vec_id.  Products are in double precision; ties go to the
     smaller vec_id.  Vectors that are null, zero, or hold null or non-finite
     components take no part, nor do null ids; repeated ids count once (the least
-    vector).  Vectors of another length than a shard's queries are never near.
+    vector).  Vectors of another length than a query are never near it.
+
+    Every vector goes to one shard, whose task builds its tree once and then passes
+    the queries through it block by block.
     """
 
     def usable(df: DataFrame) -> DataFrame:
         v = F.col("embedding").cast("array<double>")
         fine = F.forall(v, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
-        df = df.select("vec_id", v.alias("v")).where(F.col("vec_id").isNotNull() & fine & F.exists("v", lambda x: x != 0))
+        df = df.select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"))
+        df = df.where(F.col("vec_id").isNotNull() & fine & F.exists("v", lambda x: x != 0))
         return df.groupBy("vec_id").agg(F.min("v").alias("v")).withColumn("size", F.size("v"))
 
     rows, queries = usable(rows), usable(queries)
-    shards = max(1, -(-rows.count() // SHARD_VECTORS))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    spread = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block")
-    left = rows.select("vec_id", "v", "size", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), spread)
-    spread = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1))).alias("shard")
-    right = queries.select("vec_id", "v", "size", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), spread)
-
-    def run(base: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if not len(base) or not len(asked):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, names = base["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        found, score = nearest(ids, np.stack(base["v"]), names, np.stack(asked["v"]), count, factor)
-        out = pd.DataFrame({"query_id": np.repeat(names, count), "vec_id": found.ravel(), "score": score.ravel()})
-        return out[np.isfinite(out["score"])]
-
-    keys = ["shard", "block", "size"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(run, "query_id long, vec_id long, score double")
-    top = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, count)
-    return found.groupBy("query_id").agg(top.alias("top")).select("query_id", F.posexplode("top").alias("at", "x")).select(
-        "query_id", (F.col("at") + 1).cast("int").alias("rank"), "x.vec_id", (-F.col("x.s")).alias("score")
-    )
+    held, tasks = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, -(-held // SHARD_VECTORS), min(tasks, held // SHARD_LEAST))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    base = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), "size", F.lit(False).alias("asks"), "vec_id", "v")
+    asked = queries.select(every.alias("shard"), "size", F.lit(True).alias("asks"), "vec_id", "v")
+    dealt = base.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "size", "asks")
+    found = dealt.mapInArrow(_search(count, factor, leaf), "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

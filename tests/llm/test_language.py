@@ -25,3 +25,12 @@ def test_texts_without_letters_and_few_labels(spark):
         got = identify(docs, train(docs, labels)).collect()
         assert [r["lang_pred"] for r in got[:3]] == ["und"] * 3 and all(r["score"] == 0 for r in got[:3])
     assert identify(docs.limit(0), train(docs, F.col("score"))).count() == 0
+
+
+def test_a_text_gets_the_same_result_wherever_it_stands(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")).select("text", "lang")
+    short = spark.createDataFrame([(t, None) for t in ["e", "é", "", None, "ab", "the", "e" * 300_000, "e"]], "text string, lang string")
+    model, texts = train(docs, F.col("lang")), docs.unionByName(short)
+    ways = [texts.coalesce(1), texts.orderBy(F.desc("text")).coalesce(1), texts.repartition(40)]
+    found = [{(r["text"], r["lang_pred"], r["score"], r["ambiguous"]) for r in identify(way, model).collect()} for way in ways]
+    assert found[0] == found[1] == found[2] and len(found[0]) == texts.distinct().select("text").distinct().count()

@@ -50,9 +50,32 @@ def test_added_spans_and_clean_texts():
     assert found == [[(5, "phone", 19)], [], [], [], []]
 
 
+def test_added_spans_in_texts_unlike_the_training_table():
+    """Sentences with a span the patterns miss, marked by braces, and look-alikes that are none."""
+    marked = [
+        "Please ring the office on {(437) 555-0689} before noon.", "Our line is {437-555-0142}, open all day.",
+        "My old number was {437.555.0173} but I moved.", "The card {4111.1111.1111.1111} was charged twice.",
+        "Write to {maria@intranet} for the keys.", "The gateway {10[.]20[.]30[.]40} did not answer.",
+        "Order 4111111111111112 left the house on 2021-03-04.", "Pages 120-145 of volume 12, 1998 edition.",
+        "It costs $1,250.00 or 3.5 % more in 2024.", "Serial 9780306406157123 is printed on the box.",
+        "We met @ noon, room 101, at 10:30.", "Version 2.10.3 fixes 14 bugs since 2.9.",
+    ]
+    right = found = wanted = 0
+    for line in marked:
+        start, end = line.find("{"), line.find("}") - 1
+        text = line.replace("{", "").replace("}", "")
+        base, more = find_spans([text], word_field())[0]
+        spans = {(a, b) for a, _, b in more}
+        want = {(start, end)} if start >= 0 else set()
+        assert not base or not want
+        right, found, wanted = right + len(spans & want), found + len(spans), wanted + len(want)
+        assert all(passes_luhn(re.sub(r"\D", "", text[a:b])) for a, kind, b in more if kind == "card")
+    assert right >= 0.8 * wanted and right >= 0.8 * found, (right, found, wanted)
+
+
 def test_rows_nulls_and_very_long_texts(spark):
     long = "a@b.co " + "x1" * 200_000 + " 1 2" * 20_000
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "é a@b.co 🙂 10.0.0.1."), (4, long)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, ""), (2, ""), (3, "é a@b.co 🙂 10.0.0.1."), (4, long)], "doc_id long, text string")
     got = {r["doc_id"]: r for r in mark_personal_data(docs.withColumn("spans", docs.doc_id)).collect()}
     assert got[1]["spans"] == got[2]["spans"] == "" and got[1]["redacted"] is None
     assert got[3]["spans"] == "email:2:8,ip:11:19" and got[3]["redacted"] == "é [email] 🙂 [ip]."

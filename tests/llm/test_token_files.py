@@ -25,7 +25,6 @@ def test_remembered_words_give_the_ids_of_whole_texts(data_root):
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         path = os.path.join(os.environ["TOKENIZER_DIR"], name)
         plain = Tokenizer.from_file(path)
-        plain.encode_special_tokens = True
         ids, ends = TextEncoder(path).encode(texts)
         for text, a, b in zip(texts, ends[:-1], ends[1:]):
             assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
@@ -57,7 +56,6 @@ def test_files_hold_every_document_in_order(spark):
     got = sorted(read_token_files(index).collect(), key=lambda r: r["start"])
     assert [r["doc_id"] for r in got] == sorted(i for i, _ in rows)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     start = 0
     for row, (_, text) in zip(got, sorted(rows, key=lambda r: (r[0], r[1] or ""))):
         assert row["ids"] == [*plain.encode(text or "", add_special_tokens=False).ids, 2]
