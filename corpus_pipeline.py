@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 The stages run in order; each works on all that the one before kept and, but for
-the last, returns the columns of ``documents``.
+the last, returns the columns of ``documents``, whatever they are called.  Nulls are
+allowed in every column, an empty table stays empty, and repeated rows count as
+copies of each other.
 """
 
 from __future__ import annotations
@@ -20,16 +22,22 @@ from tablesync.llm.staging import Staging
 from tablesync.sources.snapshot import read_table
 
 
+def _sealed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns beside the whole row, so that no added column can replace one of the row."""
+    return docs.select(F.struct(*docs.columns).alias("_row"), *needed)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those torn between two languages."""
-    found = identify(docs, train(docs, F.col("lang")))
-    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
+    """Drop documents without letters (null and empty ones too) and those torn between two languages."""
+    found = identify(_sealed(docs, "text"), train(docs, F.col("lang")))
+    return found.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select("_row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies.
 
     Documents are near copies if their sets of 5-word shingles overlap by 80 % or more.
+    Of rows with the same doc_id and text one stays; rows without a doc_id all stay.
     """
     groups = jaccard_groups(docs, words=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
@@ -38,20 +46,23 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace addresses and numbers of persons by their kind."""
-    marked = mark_personal_data(docs)
+    """Replace addresses and numbers of persons by their kind; ``n_chars`` follows, null texts stay null."""
     text = F.col("redacted")
-    changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return marked.withColumns(changed).select(*docs.columns)
+    new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return mark_personal_data(_sealed(docs, "text")).select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin documents so that each source gets its share of the words."""
-    return repeat_rows(mix_sources(docs, Staging(spark, "mix"))).select(*docs.columns)
+    """Repeat or thin documents so that each source, null being one too, gets its share of the words.
+
+    Documents without words are repeated or thinned like the rest of their source; a
+    source without any words drops out.
+    """
+    return repeat_rows(mix_sources(_sealed(docs, "doc_id", "text", "source"), Staging(spark, "mix"))).select("_row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 2048."""
+    """Place the tokens of all documents in sequences of 2048; a null text is only its end token."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = cut_documents(docs, tokenizer, end_id=0, capacity=2048)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 2048, Staging(spark, "pack"))
