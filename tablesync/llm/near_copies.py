@@ -12,7 +12,8 @@ shares keys is settled in two passes, so that no group lists all its pairs:
 
 1. everyone is compared with the smallest document of each of its keys;
 2. under keys that still hold several groups, documents of different groups are
-   compared by their signatures.
+   compared by their signatures and by their smallest shingles, each pair under the
+   first key that it shares.
 
 What passes is confirmed on the full sets of shingles.
 """
@@ -38,12 +39,16 @@ WIDTH = COMPONENTS // CHUNKS
 FARTHEST = 2 * CHUNKS - 1
 """Most differing components of two signatures that surely share a key."""
 
+SKETCH = 256
+"""Shingles by which candidates are compared before their texts are."""
+
 RUN = 2_000
 """Documents that are compared at a time under one key or with one text."""
 
 FLUSH = 2_000_000
 """Shingles that are signed together, apart from a single longer text."""
 
+_FILL = np.uint32(0xFFFFFFFF)
 _FACTORS = mix(np.arange(1, COMPONENTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -113,20 +118,69 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(apart <= FARTHEST))
 
 
+def _sketch(words: int):
+    """The smallest shingles of each text, up to ``SKETCH`` of them, by their upper halves."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [(s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes() for s in shingle_sets(batch.column(1), words)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.binary())], names=["u", "k"])
+
+    return run
+
+
+def _padded(column: pa.Array) -> np.ndarray:
+    """Sketches as rows of equal width, filled up with the largest number."""
+    held = column.to_pylist()
+    out = np.full((len(held), SKETCH), _FILL, dtype=np.uint32)
+    out[np.arange(SKETCH) < np.array([len(k) // 4 for k in held])[:, None]] = np.frombuffer(b"".join(held), dtype=np.uint32)
+    return out
+
+
+def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets behind two rows of sketches can be similar enough.
+
+    Up to the smaller of two full sketches' ends, both sets are known in full.  Their
+    similarity there strays from the true one by less than six standard deviations.
+    """
+    known = np.minimum(np.where(a[:, -1] < _FILL, a[:, -1], _FILL - 1), np.where(b[:, -1] < _FILL, b[:, -1], _FILL - 1))
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    inside = both <= known[:, None]
+    shared = ((both[:, 1:] == both[:, :-1]) & inside[:, 1:]).sum(axis=1)
+    either = inside.sum(axis=1) - shared
+    rate, full = percent / 100, (a[:, -1] < _FILL) | (b[:, -1] < _FILL)
+    stray = np.where(full, 6 * np.sqrt(rate * (1 - rate) * either), 1)
+    return shared + 1 >= rate * either - stray
+
+
 def _across(percent: int):
-    """Near pairs of different groups, from rows ``cell, u, held, n_shingles, signature`` in order of their cell."""
+    """Near pairs of different groups, from rows ``cell, number, u, held, n, s, k`` in order of their cell."""
 
     def pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        u, held, size = (rows.column(k).to_numpy() for k in (1, 2, 3))
-        signed = _unpacked(rows.column(4))
+        number, u, held, size = (rows.column(k).to_numpy() for k in range(1, 5))
         names, which = np.unique(held, return_inverse=True)
+        if len(names) < 2:
+            return
+        signed, least = _unpacked(rows.column(5)), _padded(rows.column(6))
         few = np.flatnonzero(which != np.bincount(which).argmax())  # all but the largest group ask
-        for first in range(0, len(few) if len(names) > 1 else 0, 64):
+        asks = np.zeros(len(u), dtype=bool)
+        asks[few] = True
+        for first in range(0, len(few), 64):
             ask = few[first : first + 64]
-            fits = (held[ask][:, None] != held) & (100 * np.minimum(size[ask][:, None], size) >= percent * np.maximum(size[ask][:, None], size))
+            fits = (held[ask][:, None] != held) & (~asks | (u[ask][:, None] > u))
+            fits &= 100 * np.minimum(size[ask][:, None], size) >= percent * np.maximum(size[ask][:, None], size)
             a, b = np.nonzero(fits)
-            near = (signed[ask[a]] != signed[b]).sum(axis=1) <= FARTHEST
-            yield u[ask[a[near]]], u[b[near]]
+            a = ask[a]
+            for lot in np.array_split(np.arange(len(a)), 1 + len(a) // 20_000):
+                x, y = a[lot], b[lot]
+                apart = signed[x] != signed[y]
+                errors = apart.reshape(-1, CHUNKS, WIDTH)
+                chunk = (errors.sum(axis=2) < 2).argmax(axis=1)  # of the keys they share only the first counts
+                left_out = errors[np.arange(len(x)), chunk].argmax(axis=1)
+                near = (apart.sum(axis=1) <= FARTHEST) & (number[x] == chunk * WIDTH + left_out)
+                x, y = x[near], y[near]
+                near = may_link(least[x], least[y], percent)
+                yield u[x[near]], u[y[near]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -227,14 +281,18 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         grouped.groupBy("key").agg(F.min("held").alias("low"), F.max("held").alias("high"), F.ceil(F.count("*") / RUN).alias("blocks"))
         .where("low < high").select("key", "blocks")
     )
+    asked = grouped.join(open_keys, "key")
+    wanted = asked.select(F.col("u").alias("doc_id")).distinct()
+    least = staging.save(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sketch(words), "u long, k binary"))
+    least = least.groupBy("u").agg(F.min("k").alias("k"))
     own = F.pmod(F.xxhash64("u"), F.col("blocks"))  # blocks of a very common key meet in pairs
     cell = F.xxhash64("key", F.least(own, F.col("other")), F.greatest(own, F.col("other")))
     asked = (
-        grouped.join(open_keys, "key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(cell.alias("cell"), "u", "held")
+        asked.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(cell.alias("cell"), F.shiftright("key", 48).alias("number"), "u", "held")
         .join(mine, "u")
-        .select("cell", "u", "held", "n", "s")
+        .join(least, "u")
+        .select("cell", "number", "u", "held", "n", "s", "k")
     )
     across = asked.repartition("cell").sortWithinPartitions("cell").mapInArrow(_across(percent), "u long, v long").distinct()
     links = links.unionByName(confirmed(across, texts, words, percent, staging))
