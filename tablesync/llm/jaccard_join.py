@@ -80,25 +80,29 @@ def range_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, dtype=np.int64)
 
 
-def _marks(words: int, percent: int):
+def _marks(words: int):
+    """Each text's number of shingles and a digest of their set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch.column(1), words)]
+            sizes, prints = zip(*found) if found else ((), ())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "print"])
+
+    return run
+
+
+def _keys(words: int, percent: int):
+    """Each text's range keys."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, prints, keys = batch.column(0), [], [], []
-            for s in shingle_sets(batch.column(1), words):
-                sizes.append(len(s))
-                prints.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                keys.append(range_keys(s, percent))
+            keys = [range_keys(s, percent) for s in shingle_sets(batch.column(1), words)]
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, dtype=np.int64), *keys])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    ids,
-                    pa.array(sizes, pa.int64()),
-                    pa.array(prints, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                ],
-                names=["doc_id", "n_shingles", "print", "keys"],
-            )
+            held = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([batch.column(0), held], names=["doc_id", "keys"])
 
     return run
 
@@ -232,17 +236,13 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     staging = Staging(spark, "jaccard")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    marks = staging.save(
-        texts.mapInArrow(_marks(words, percent), "doc_id long, n_shingles long, print binary, keys array<long>")
-    )
+    marks = staging.save(texts.mapInArrow(_marks(words), "doc_id long, n_shingles long, print binary"))
     filled = marks.where("n_shingles > 0 and doc_id is not null")
-    firsts = staging.save(
-        filled.groupBy("print").agg(
-            F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min_by("keys", "doc_id").alias("keys")
-        )
-    )
-    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("v"), F.max("doc_id").alias("w")).where("v < w").drop("w")
+    firsts = staging.save(filled.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")))
+    # keys take more room than texts, so they are made twice and never written
+    distinct = texts.join(firsts.select("doc_id"), "doc_id", "left_semi")
+    keyed = distinct.mapInArrow(_keys(words, percent), "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("key"))
+    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("v"))
     near = keyed.join(hubs, "key").select(F.col("doc_id").alias("u"), "v").where("u <> v")
     groups = components(near, staging)
     units = staging.save(_units(groups, firsts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), percent, staging).distinct())
