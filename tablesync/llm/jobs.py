@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tablesync.llm.personal_data import KINDS, mark_personal_data
 from tablesync.llm.quality import judge, learn_rules, text_statistics, training_rows
 from tablesync.llm.resampling import resample
 from tablesync.llm.staging import Staging
+from tablesync.llm.text import lower_ascii
 from tablesync.llm.token_files import read_token_files, write_token_files
 from tablesync.llm.vantage import nearest_by_product
 from tablesync.llm.warc import read_warc, write_warc
@@ -100,7 +100,7 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hash tree over all documents, checked against texts of which a third were lower-cased since."""
     docs = read_table(spark, data_dir, "documents")
     known = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    lowered = lower_ascii(F.col("text"))
     changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     leaves = docs.select(
         "doc_id", "lang", leaf_hash([*known, F.col("text")]).alias("leaf"), F.when(changed, leaf_hash([*known, lowered])).alias("now")

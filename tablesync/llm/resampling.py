@@ -14,7 +14,6 @@ each row its exact rank.
 from __future__ import annotations
 
 import math
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.staging import Staging
+from tablesync.llm.text import lower_ascii
 
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 """What parts words: all ASCII but digits and lower-case letters."""
@@ -40,7 +40,7 @@ def _numbers(values: list[int]) -> Column:
 
 def feature_buckets(text: Column, buckets: int) -> Column:
     """Bucket of every word and of every pair of neighbouring words; null has none."""
-    plain = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    plain = lower_ascii(F.coalesce(text, F.lit("")))
 
     def bucket(feature: Column) -> Column:
         return (F.crc32(feature) % buckets).cast("int")
