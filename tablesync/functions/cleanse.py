@@ -116,23 +116,22 @@ def parse_rule(
     return CleanRule(char_class, body, "DELETE" in words, trim, case)
 
 
+def _keep_or_delete(col: Column, rule: CleanRule) -> Column:
+    """A rule's first step: only the characters that it leaves."""
+    if rule.set_body:
+        return F.regexp_replace(col, f"[{rule.set_body}]+" if rule.delete else f"[^{rule.set_body}]+", "")
+    return col if rule.delete else F.when(col.isNotNull(), F.lit(""))
+
+
+_TRIMS = {"both": F.trim, "left": F.ltrim, "right": F.rtrim}
+_CASES = {"upper": F.upper, "lower": F.lower}
+
+
 def apply_rule(col: Column, rule: CleanRule) -> Column:
     """Cleanse one column with an already parsed rule."""
-    if rule.set_body:
-        pattern = f"[{rule.set_body}]+" if rule.delete else f"[^{rule.set_body}]+"
-        out = F.regexp_replace(col, pattern, "")
-    else:
-        out = col if rule.delete else F.when(col.isNotNull(), F.lit(""))
-    if rule.trim == "both":
-        out = F.trim(out)
-    elif rule.trim == "left":
-        out = F.ltrim(out)
-    elif rule.trim == "right":
-        out = F.rtrim(out)
-    if rule.case == "upper":
-        out = F.upper(out)
-    elif rule.case == "lower":
-        out = F.lower(out)
+    out = _keep_or_delete(col, rule)
+    for step, ways in ((rule.trim, _TRIMS), (rule.case, _CASES)):
+        out = ways[step](out) if step else out
     return out
 
 
@@ -177,37 +176,35 @@ def rule_problems_frame(rules: DataFrame, id_col: str = "rule_id") -> DataFrame:
 
 
 def compare_rules(
-    df: DataFrame,
-    col: str,
-    rules: Iterable[tuple[int, str | None, str | None]],
-    keep: Sequence[str] = (),
-    chunk: int = 16,
+    df: DataFrame, col: str, rules: Iterable[tuple[int, str | None, str | None]], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Apply every valid rule to ``col``: one output row per input row and rule.
 
     ``rules`` are (rule_id, char_class, action) triples; invalid ones are
-    skipped (list them with :func:`rule_problems_frame`).  Rules are compiled
-    into the plan as literal patterns, ``chunk`` per projection, so the data is
-    read once per chunk and never joined against the rule table.  Small chunks
-    keep each projection within whole-stage code generation limits.
+    skipped (list them with :func:`rule_problems_frame`).  The data is read once.
+    A table of few files is dealt to all cores first, as each row becomes many.
+    Rules that leave the same characters share that step; what each of them trims
+    and folds comes from a small table of the rules, which is sent to every task.
     """
-    compiled = []
-    for rule_id, char_class, action in rules:
-        if not rule_problems(char_class, action):
-            compiled.append((rule_id, parse_rule(char_class, action)))
+    compiled = [(rule_id, parse_rule(cls, action)) for rule_id, cls, action in rules if not rule_problems(cls, action)]
     if not compiled:
         raise ValueError("no valid cleansing rule to apply")
-    parts = []
-    for start in range(0, len(compiled), chunk):
-        entries = [
-            F.struct(F.lit(rule_id).alias("rule_id"), apply_rule(F.col(col), rule).alias(col))
-            for rule_id, rule in compiled[start : start + chunk]
-        ]
-        parts.append(df.select(*keep, F.inline(F.array(*entries))))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    steps = {(r.set_body, r.delete): r for _, r in compiled}
+    numbers = {step: i for i, step in enumerate(steps)}
+    left = F.array(*[_keep_or_delete(F.col(col), r) for r in steps.values()])
+    table = df.sparkSession.createDataFrame(
+        [(numbers[r.set_body, r.delete], rule_id, r.trim, r.case) for rule_id, r in compiled], "_step int, rule_id int, _trim string, _case string"
+    )
+    out = F.col("_left")
+    for step, ways in (("_trim", _TRIMS), ("_case", _CASES)):
+        chosen = out
+        for name, way in ways.items():
+            chosen = F.when(F.col(step) == name, way(out)).otherwise(chosen)
+        out = chosen
+    df, cores = df.select(*keep, col), df.sparkSession.sparkContext.defaultParallelism
+    df = df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    rows = df.select(*keep, F.posexplode(left).alias("_step", "_left")).join(F.broadcast(table), "_step")
+    return rows.select(*keep, "rule_id", out.alias(col))
 
 
 def _sql_literal(text: str) -> str:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.operators.keys import assign_keys
+from tablesync.operators.renames import best_pairs
 from tablesync.operators.scd2 import END_OF_TIME, ntz_literal
 
 
@@ -122,3 +124,28 @@ def repair_history(history: DataFrame, keys: Sequence[str], value: str) -> Repai
         sound.where(doubled).select("sk", F.col("stays.sk").alias("kept_sk")),
         ambiguous,
     )
+
+
+def keep_version_keys(corrected: DataFrame, former: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``corrected`` with the keys that its versions had in ``former``, so that facts still find them.
+
+    A former key goes to a version with the same values and the same start, else to one
+    whose interval overlaps the former one; each is given once.  Versions beyond those
+    get new keys above the highest former one.
+    """
+    state = F.struct(*values).alias("state")  # structs are equal if their nulls are
+    nth = F.row_number().over(Window.partitionBy("state", "valid_from").orderBy("valid_to", "sk")).alias("nth")
+    old = former.select(state, "valid_from", "valid_to", "sk").select("*", nth)
+    new = corrected.select(state, "valid_from", "valid_to", "sk").select("*", nth)
+    place = ["state", "valid_from", "nth"]
+    matched = new.withColumnRenamed("sk", "new_sk").join(old.select(*place, F.col("sk").alias("old_sk")), place, "full")
+    matched = matched.select("new_sk", "old_sk").checkpoint()
+    sure = matched.where("new_sk is not null and old_sk is not null")
+    a = old.join(matched.where("new_sk is null").select(F.col("old_sk").alias("sk")), "sk").select(F.col("sk").alias("old_sk"), "state", F.col("valid_from").alias("a_from"), F.col("valid_to").alias("a_to"))
+    b = new.join(matched.where("old_sk is null").select(F.col("new_sk").alias("sk")), "sk").select(F.col("sk").alias("new_sk"), "state", "valid_from", "valid_to")
+    across = a.join(b, "state").where("a_from < valid_to and valid_from < a_to").select("old_sk", "new_sk")
+    known = sure.unionByName(best_pairs(across, ["old_sk"], ["new_sk"], ["old_sk", "new_sk"]))
+    rows = corrected.withColumnRenamed("sk", "new_sk").join(known, "new_sk", "left")
+    highest = former.agg(F.max("sk")).first()[0] or 0
+    fresh = assign_keys(rows.where("old_sk is null").drop("old_sk"), ["valid_from", "new_sk"], start=highest)
+    return rows.where("old_sk is not null").withColumnRenamed("old_sk", "sk").unionByName(fresh).select(*corrected.columns)

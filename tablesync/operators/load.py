@@ -42,12 +42,17 @@ INSERT, UPDATE, REVIVE, SAME, MISSING, AMBIGUOUS = "INSERT", "UPDATE", "REVIVE",
 
 @dataclass
 class LoadResult:
-    """Outputs of one load.  ``changes`` is the change set or action log."""
+    """Outputs of one load.  ``changes`` is the change set or action log.
+
+    A merge also gives ``images``: the key of every row it wrote or removed, with the
+    values ``before`` and ``after`` (null where there was no row or is none now).
+    """
 
     target: DataFrame
     changes: DataFrame
     quarantine: DataFrame
     high_water: int | None = None
+    images: DataFrame | None = None
     cached: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
@@ -424,4 +429,31 @@ def merge_table(
         (F.col(f"t.{key}") if target is not None else F.lit(None).cast(source.schema[key].dataType)).alias(f"tgt_{key}"),
     )
     q = quarantined(source, c, [key], None)
-    return LoadResult(out, changes, q, cached=[rows])
+    row = rows.where(logged)
+    images = row.select(
+        F.coalesce(F.col(f"s.{key}"), F.col(f"t.{key}")).alias(key) if target is not None else F.col(f"s.{key}").alias(key),
+        (F.when(F.col("t").isNotNull(), F.struct(*[F.col(f"t.{c2}").alias(c2) for c2 in target_cols])) if target is not None else F.lit(None)).alias("before"),
+        F.when(F.col("s").isNotNull(), F.struct(*[F.col(f"s.{c2}").alias(c2) for c2 in _unique(tracked)])).alias("after"),
+    )
+    return LoadResult(out, changes, q, images=images, cached=[rows])
+
+
+def undo_merge(target: DataFrame, images: DataFrame, key: str) -> DataFrame:
+    """``target`` as it was before the merge that left ``images``, with ``conflict``.
+
+    Rows that the merge inserted go, those it updated or removed return with all
+    their old values.  A row whose values are no longer those that the merge wrote
+    was edited since: it stays as it is and is marked as a conflict.  Rows that the
+    merge left alone stay as they are now.  Written rows that are gone by now were
+    removed since; updated ones return.
+    """
+    now = target.select(F.col(key).alias("_key"), F.struct(*target.columns).alias("now"))
+    joined = now.join(images, F.col("_key") == F.col(key), "full")
+    written = images.schema["after"].dataType.names
+    edited = F.lit(False)
+    for c in written:
+        edited |= ~F.col(f"now.{c}").eqNullSafe(F.col(f"after.{c}"))
+    conflict = F.col("now").isNotNull() & F.col("after").isNotNull() & edited
+    stays = conflict | F.col(key).isNull()
+    values = [F.when(stays, F.col(f"now.{c}")).otherwise(F.col(f"before.{c}")).alias(c) for c in target.columns]
+    return joined.where(stays | F.col("before").isNotNull()).select(*values, conflict.alias("conflict"))

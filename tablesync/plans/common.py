@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.load import LoadResult
-from tablesync.session import state_folder
+from tablesync.session import published_folder
 from tablesync.sources.snapshot import SNAPSHOT_SCHEMA, latest_load, load_rows, read_checked, read_table, table_path
 from tablesync.sources.store import VersionStore
 
@@ -46,7 +46,7 @@ def publish_result(
     spark: SparkSession, job: str, version: int, result: LoadResult, store: VersionStore | None = None
 ) -> tuple[VersionStore, object]:
     """Publish target, change set and quarantine of a load as one version."""
-    store = store or VersionStore(spark, state_folder(spark, job))
+    store = store or VersionStore(spark, published_folder(spark, job))
     try:
         commit = store.publish(
             version,

@@ -38,12 +38,20 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tablesync/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def published_folder(spark: SparkSession, job: str) -> str:
+    """Where every run of a single-load ``job`` publishes, so that a new log replaces the old one."""
+    root = spark.conf.get("spark.tablesync.state", None)
+    if root:
+        return f"{root.rstrip('/')}/{job}"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/tablesync/published/{job}"
+
+
 def state_folder(spark: SparkSession, job: str) -> str:
     """Where ``job`` keeps published versions and its progress.
 
     With ``spark.tablesync.state`` set to a shared folder, every run of a job uses
-    the same place there: a restart resumes and a new log replaces the old one.
-    Without it each run starts afresh.
+    the same place there, so that a restart resumes.  Without it each run starts afresh.
     """
     root = spark.conf.get("spark.tablesync.state", None)
     return f"{root.rstrip('/')}/{job}" if root else job_folder(spark, job)

@@ -5,6 +5,7 @@ Layout under a root folder::
     <root>/v000000006/<attempt>/<part>/   Parquet outputs of one attempt
     <root>/v000000006/<attempt>/<part>/_schema.json   the part's schema
     <root>/_commits/v000000006-<millis>-<attempt>.json   commit marker
+    <root>/_commits/back-v000000003-<millis>   later versions committed before it are void
 
 An attempt writes all its parts first and its commit marker last.  Readers
 resolve the newest committed version (the highest version number, then the
@@ -110,7 +111,14 @@ class VersionStore:
         if not fs.exists(folder):
             return []
         names = [status.getPath().getName() for status in fs.listStatus(folder)]
-        return sorted(n for n in names if n.startswith("v") and n.endswith(".json"))
+        back = [(int(n[6:15]), int(n[16:31])) for n in names if n.startswith("back-v")]
+        made = [n for n in names if n.startswith("v") and n.endswith(".json")]
+        return sorted(n for n in made if not any(v < int(n[1:10]) and int(n[11:26]) <= at for v, at in back))
+
+    def go_back(self, version: int) -> None:
+        """Make ``version`` the newest again (0: none); what was committed after it stays on disk unread."""
+        self._write_text(f"{self.root}/_commits/back-v{version:09d}-{int(time.time() * 1000):015d}", "")
+        time.sleep(0.002)  # so that the next commit is later by the clock
 
     def latest(self, at_most: int | None = None) -> Commit | None:
         """Newest committed version, optionally not above ``at_most``."""

@@ -5,15 +5,15 @@ many micro-batches, mixed with other loads and late.  No extraction time can tel
 that a load is complete, so the loader never guesses: it stages every micro-batch
 and applies loads only after the stream has delivered all that is there, up to the
 load that the caller names as the last complete one (by default every staged load).
-Rows of a load that was applied already raise :class:`LateRowsError`; they are
-never skipped.
+When rows arrive for a load that was applied already, the store goes back to the
+version before it, and that load and all later ones are applied again, now whole.
 
 Loads are applied in ascending order by an ``apply(store, load_no, rows)``
 callable (the replay rules) and published to a
 :class:`~tablesync.sources.store.VersionStore`.  The stream's checkpoint keeps
 its offsets, a batch that runs again overwrites its own staging folder, and the
-store records the last applied load, so a restart neither skips nor repeats a
-load.  Applying a load lists and reads only its own staging partitions.
+store records the last applied load, so a restart skips no load and repeats none
+without need.  Applying a load lists and reads only its own staging partitions.
 """
 
 from __future__ import annotations
@@ -26,10 +26,6 @@ from pyspark.sql.types import StructType
 from tablesync.sources.store import VersionStore
 
 
-class LateRowsError(RuntimeError):
-    """Rows arrived for a load that was already applied."""
-
-
 class SnapshotStreamLoader:
     """Stage streamed snapshot rows and apply complete loads to a version store."""
 
@@ -53,9 +49,10 @@ class SnapshotStreamLoader:
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:012d}"
         batch.write.mode("overwrite").partitionBy(self.load_col).parquet(f"{self.staging}/batch={name}")
-        late = sorted(k for k in self._staged(name) if k <= self._applied())
+        late = [k for k in self._staged(name) if k <= self._applied()]
         if late:
-            raise LateRowsError(f"rows arrived for loads {late}, which were applied already")
+            known = [c.version for c in self.store.history() if c.version < min(late)]
+            self.store.go_back(max(known, default=0))
 
     def run(self, stream: DataFrame, complete: int | None = None) -> VersionStore:
         """Stage everything available, then apply the staged loads up to number ``complete``."""

@@ -106,7 +106,7 @@ def test_sql_function_rejects_bad_arguments(spark):
 def test_compare_rules_one_row_per_rule(spark):
     df = spark.createDataFrame([(1, " Oslo\t")], "id int, city string")
     rules = [(1, ":print:", "keep strip"), (2, ":digit:", "keep"), (3, ":alpha:", "keep upper")]
-    got = sorted(tuple(r) for r in compare_rules(df, "city", rules, keep=["id"], chunk=1).collect())
+    got = sorted(tuple(r) for r in compare_rules(df, "city", rules, keep=["id"]).collect())
     assert got == [(1, 1, "Oslo"), (1, 3, "OSLO")]
 
 
