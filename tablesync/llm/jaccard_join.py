@@ -3,10 +3,11 @@
 Two steps keep the join exact without comparing everything:
 
 1. *Who could be linked.*  The hash space is cut into more ranges than two
-   linked sets can have differing shingles, so they agree on at least one whole
-   range.  Every document emits one key per range; documents that share a key,
-   directly or through others, form a candidate group.  Keys of large groups are
-   aggregated to one hub per key, so no pairs are listed.
+   linked sets can have differing shingles, so they agree on several whole
+   ranges.  Every document emits one key per range and stays a candidate if other
+   documents hold enough of its keys; a passage found in many documents is seldom
+   enough.  Candidates that share a key, directly or through others, form a group.
+   Each key is aggregated to one hub, so no pairs are listed.
 2. *Who is.*  Each candidate group (or, for a very large one, each pair of
    blocks of similar size classes) is searched with an inverted index by
    T-occurrence: to be linked, a document must occur in at least T of the
@@ -49,35 +50,36 @@ def _size_steps() -> list[int]:
 _STEPS = _size_steps()
 
 
-def range_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """One key per filled hash range, for every size step a linked partner may use.
+def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Keys of all filled hash ranges, for every size step a linked partner may use.
 
     A pair uses the step of its larger set.  Sets of at most ``top`` shingles with
     a similarity of ``percent`` or more differ in at most ``apart`` of them, so of
-    ``apart + 1 + spare`` ranges more than ``spare`` agree.  A set with more than
-    ``spare`` empty ranges also emits keys for those.
+    ``apart + 1 + spare`` ranges more than ``spare`` agree.  Some of those may be
+    empty, so before the keys comes the number of them that a linked partner surely
+    has too.  A set with more than ``spare`` empty ranges also has keys for those.
     """
     n = len(hashes)
-    out = []
-    if n:
-        first = int(np.searchsorted(_STEPS, n))
-        last = int(np.searchsorted(_STEPS, n * 100 // percent))
-        for step in range(first, last + 1):
-            top = _STEPS[step]
-            apart = (100 - percent) * 2 * top // (100 + percent)
-            if not apart:
-                continue
-            spare = 1 + apart * 15 // 100
-            ranges = apart + 1 + spare
-            slot = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            starts = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
-            salt = mix(np.array([step + 1], dtype=np.uint64))
-            keys = np.add.reduceat(mix(hashes ^ salt), starts)
-            out.append(mix(keys + slot[starts]))
-            if ranges - len(starts) > spare:
-                empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), slot[starts])
-                out.append(mix(mix(empty) ^ salt))
-    return np.concatenate(out).view(np.int64) if out else np.zeros(0, dtype=np.int64)
+    if not n:
+        return
+    first = int(np.searchsorted(_STEPS, n))
+    last = int(np.searchsorted(_STEPS, n * 100 // percent))
+    for step in range(first, last + 1):
+        top = _STEPS[step]
+        apart = (100 - percent) * 2 * top // (100 + percent)
+        if not apart:
+            continue
+        spare = 1 + apart * 15 // 100
+        ranges = apart + 1 + spare
+        slot = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
+        salt = mix(np.array([step + 1], dtype=np.uint64))
+        keys = mix(np.add.reduceat(mix(hashes ^ salt), starts) + slot[starts])
+        gaps = ranges - len(starts)
+        if gaps > spare:
+            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), slot[starts])
+            keys = np.concatenate([keys, mix(mix(empty) ^ salt)])
+        yield max(1, spare + 1 - gaps), keys.view(np.int64)
 
 
 def _marks(words: int):
@@ -94,19 +96,43 @@ def _marks(words: int):
 
 
 def _keys(words: int, percent: int):
-    """Each text's range keys."""
+    """Each text's range keys, one row per size step."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [range_keys(s, percent) for s in shingle_sets(batch.column(1), words)]
+            found = [(i, *step) for i, s in enumerate(shingle_sets(batch.column(1), words)) for step in range_keys(s, percent)]
+            rows, needs, keys = zip(*found) if found else ((), (), ())
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, dtype=np.int64), *keys])
-            held = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), held], names=["doc_id", "keys"])
+            columns = [
+                batch.column(0).take(pa.array(rows, pa.int64())),
+                pa.array(needs, pa.int32()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "need", "keys"])
 
     return run
 
 
+def _candidates(keyed: DataFrame, staging: Staging) -> DataFrame:
+    """Candidate groups from rows of ``doc_id, need, key``: ``node, component`` as ``components`` gives them.
+
+    Documents with too few keys that others hold cannot be linked and leave first.
+    Steps of a document that need equally many keys are counted together, which
+    keeps more, never less.
+    """
+    common = keyed.groupBy("key").count().where("count > 1")
+    enough = (
+        keyed.join(common, "key", "left_semi")
+        .groupBy("doc_id", "need")
+        .agg(F.collect_list("key").alias("keys"))
+        .where(F.size("keys") >= F.col("need"))
+    )
+    held = staging.save(enough.select("doc_id", F.explode("keys").alias("key")))
+    hubs = held.groupBy("key").agg(F.min("doc_id").alias("v"))
+    return components(held.join(hubs, "key").select(F.col("doc_id").alias("u"), "v"), staging)
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Group number per set: sets get one number if links of ``percent`` or more connect them.
 
@@ -241,10 +267,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     firsts = staging.save(filled.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")))
     # keys take more room than texts, so they are made twice and never written
     distinct = texts.join(firsts.select("doc_id"), "doc_id", "left_semi")
-    keyed = distinct.mapInArrow(_keys(words, percent), "doc_id long, keys array<long>").select("doc_id", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("v"))
-    near = keyed.join(hubs, "key").select(F.col("doc_id").alias("u"), "v").where("u <> v")
-    groups = components(near, staging)
+    keyed = distinct.mapInArrow(_keys(words, percent), "doc_id long, need int, keys array<long>")
+    groups = _candidates(keyed.select("doc_id", "need", F.explode("keys").alias("key")), staging)
     units = staging.save(_units(groups, firsts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), percent, staging).distinct())
     links = texts.join(units.withColumnRenamed("node", "doc_id"), "doc_id")
     found = components(links.groupBy("unit").applyInPandas(_search(words, percent), "u long, v long"), staging)
