@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.fingerprint import fingerprint
+from tablesync.operators.discovery import natural_keys, rare_shapes
 from tablesync.operators.keys import assign_keys
 from tablesync.operators.scd2 import history_at, history_report as _history_report, integrity_problems
 from tablesync.operators.validate import (
@@ -19,6 +20,11 @@ from tablesync.sources.snapshot import LOAD_COLUMNS, load_rows, read_snapshot as
 
 DIM_COLUMNS = ["sk", "first_name", "last_name", "email", "status", "valid_from", "valid_to", "is_current"]
 RECONCILED_LOAD = 5  # the last load that the stored targets have seen
+CONTACT_TABLES = ["contact_snapshot", "contact_target", "contact_mirror", "contact_dim", "contact_address"]
+TEXT_COLUMNS = {
+    "contact_snapshot": ["first_name", "last_name", "email"],
+    "contact_address": ["address_line", "city", "country"],
+}
 REVIEW_INSTANT = dt.datetime(2026, 3, 15)
 
 
@@ -104,3 +110,25 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "history": read_table(spark, data_dir, "contact_dim").where(F.col("is_current") == "Y"),
     }
     return count_mismatches(tables, TRACKED)
+
+
+def natural_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies the rows of a contact table, to choose a match key.
+
+    ``has_null`` warns of sets on which a load cannot match safely.
+    """
+    found = [
+        (name, ",".join(columns), len(columns), has_null)
+        for name in CONTACT_TABLES
+        for columns, has_null in natural_keys(read_table(spark, data_dir, name))
+    ]
+    return spark.createDataFrame(found, "table_name string, column_set string, n_columns int, has_null boolean")
+
+
+def value_shape_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare character shapes of names, e-mail and postal addresses, to find odd values and choose cleansing rules."""
+    found = [
+        rare_shapes(read_table(spark, data_dir, name), columns).select(F.lit(name).alias("table_name"), "*")
+        for name, columns in TEXT_COLUMNS.items()
+    ]
+    return found[0].unionByName(found[1])
