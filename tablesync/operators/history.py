@@ -10,9 +10,10 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.operators.intervals import merged_spans
 from tablesync.operators.keys import assign_keys
 from tablesync.operators.renames import best_pairs
 from tablesync.operators.scd2 import END_OF_TIME, ntz_literal
@@ -50,6 +51,54 @@ def versions_at_load_times(
     )
 
 
+def _loaded_states(snapshots: DataFrame, key: str, tracked: Sequence[str], loads: Sequence[int]) -> DataFrame:
+    """Per load and key its state (``new``, null if two rows differ) and ``stay``, equal while no load lacks the key."""
+    state = F.struct(*tracked)
+    place = F.array_position(F.array(*[F.lit(k) for k in sorted(loads)]), F.col("load_no"))
+    per_load = snapshots.groupBy("load_no", key).agg(F.min(state).alias("low"), F.max(state).alias("high"))
+    stay = place - F.row_number().over(Window.partitionBy(key).orderBy("load_no"))
+    clear = F.when(F.col("low").eqNullSafe(F.col("high")), F.col("low"))
+    return per_load.select("load_no", key, clear.alias("new"), stay.alias("stay"))
+
+
+def states_after_merges(snapshots: DataFrame, key: str, tracked: Sequence[str], loads: Sequence[int]) -> DataFrame:
+    """``load_no, key, tracked``: what successive hard-delete merges leave in the target after each load.
+
+    A load that lacks a key removes it; one with two different rows of a key leaves
+    the key as it was.
+    """
+    so_far = Window.partitionBy(key, "stay").orderBy("load_no").rowsBetween(Window.unboundedPreceding, 0)
+    known = _loaded_states(snapshots, key, tracked, loads).withColumn("state", F.last("new", ignorenulls=True).over(so_far))
+    return known.where("state is not null").select("load_no", key, "state.*")
+
+
+def joined_histories(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """One type-2 history of parents with each of their children, from ``valid_from, valid_to`` of both.
+
+    A parent has null children while it has none.  Children of no parent are left out.
+    Parents and children must each have one version for as long as their values stay;
+    spans of time are compared, so neither side is repeated for every load.
+    """
+    states = [c for c in parents.columns if c not in ("valid_from", "valid_to")]
+    values = [c for c in children.columns if c not in (key, "valid_from", "valid_to")]
+    own = children.where(F.col(key).isNotNull()).withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
+
+    def meet(start: str, end: str) -> list[Column]:
+        return [F.greatest("valid_from", start).alias("valid_from"), F.least("valid_to", end).alias("valid_to")]
+
+    both = parents.join(own, key).select(*states, *values, *meet("_from", "_to"))
+
+    line = Window.partitionBy(key).orderBy("_from")
+    after = F.struct(F.col("_to").alias("gap_from"), F.lead("_from").over(line).alias("gap_to"))
+    before = F.struct(F.lit(None).cast("timestamp_ntz").alias("gap_from"), F.col("_from").alias("gap_to"))
+    covered = merged_spans(own, [key], "_from", "_to")
+    gaps = covered.select(key, F.array(after, F.when(F.lag("_from").over(line).isNull(), before)).alias("gaps"))
+    gaps = gaps.select(key, F.inline(F.array_compact("gaps")))
+    nothing = [F.lit(None).cast(children.schema[c].dataType).alias(c) for c in values]
+    alone = parents.join(gaps, key, "left").select(*states, *nothing, *meet("gap_from", "gap_to"))
+    return both.unionByName(alone).where("valid_from < valid_to")
+
+
 def attribute_changes(snapshots: DataFrame, key: str, tracked: Sequence[str], loads: Sequence[int]) -> DataFrame:
     """``load_no, key, column_name, old_value, new_value`` of every update that successive merges make.
 
@@ -57,16 +106,11 @@ def attribute_changes(snapshots: DataFrame, key: str, tracked: Sequence[str], lo
     lacks is removed, so its return is an insert and gives no rows.  A load in which
     a key has two different rows leaves the key as it was.
     """
-    state = F.struct(*tracked)
-    place = F.array_position(F.array(*[F.lit(k) for k in sorted(loads)]), F.col("load_no"))
-    per_load = snapshots.groupBy("load_no", key).agg(F.min(state).alias("new"), F.max(state).alias("other"))
-    clear = F.col("new").eqNullSafe(F.col("other"))
-    stay = place - F.row_number().over(Window.partitionBy(key).orderBy("load_no"))  # equal while no load lacks the key
     earlier = Window.partitionBy(key, "stay").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     pairs = (
-        per_load.withColumn("stay", stay)
-        .withColumn("old", F.last(F.when(clear, F.col("new")), ignorenulls=True).over(earlier))
-        .where(clear & F.col("old").isNotNull())
+        _loaded_states(snapshots, key, tracked, loads)
+        .withColumn("old", F.last("new", ignorenulls=True).over(earlier))
+        .where(F.col("new").isNotNull() & F.col("old").isNotNull())
     )
     columns = [
         F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value"))

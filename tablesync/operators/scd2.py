@@ -21,10 +21,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesync.functions.compare import fold_case_rtrim
 from tablesync.operators.edits import with_defaults
 from tablesync.operators.keys import assign_keys, assign_keys_counted
 from tablesync.operators.load import (
-    AMBIGUOUS, INSERT, MISSING, SAME, UPDATE, LoadResult, _unique,
+    AMBIGUOUS, INSERT, MISSING, REVIVE, SAME, UPDATE, LoadResult, _all_not_null, _unique,
     ambiguous_target_rows, classify, quarantined,
 )
 from tablesync.session import checkpoint_root
@@ -64,6 +65,7 @@ def scd2_load(
     high_water: int | None = None,
     not_before: dt.datetime | None = None,
     collation: str | None = None,
+    reopen: bool = False,
 ) -> Scd2Result:
     """Apply one complete source snapshot to a type-2 history at ``as_of``.
 
@@ -76,7 +78,9 @@ def scd2_load(
     key), ``UPDATE`` (changed current version) and ``DELETE`` (current version
     without a source row); ambiguous keys are quarantined.
     ``collation='lcase_rtrim'`` compares keys and values without case and trailing
-    spaces.
+    spaces.  With ``reopen``, a key whose newest version was closed as deleted and
+    that returns with the same values continues that version, so its absence leaves
+    no trace; the change set lists this as ``UPDATE``.  This needs the whole history.
     """
     top_key = 0
     latest = not_before
@@ -89,7 +93,21 @@ def scd2_load(
     cols = _unique([source_id, *keys, *tracked])
     is_current = F.coalesce(F.col(current_col) == "Y", F.lit(False)) if history is not None else None
     current = history.where(is_current) if history is not None else None
+    reopen = reopen and history is not None
+    if reopen:
+        norm = fold_case_rtrim if collation else (lambda col: col)
+        by_key = [norm(F.col(k)).alias(f"_k{i}") for i, k in enumerate(keys)]
+        newest = F.max(F.struct(valid_from, key_col, F.struct(*history.columns).alias("row")))
+        gone = (
+            history.where(_all_not_null([F.col(k) for k in keys]))
+            .groupBy(*by_key)
+            .agg(F.max(is_current).alias("_live"), newest.alias("_last"))
+            .where(~F.col("_live") & (F.col(f"_last.row.{status_col}") == "D"))
+        )
+        current = current.unionByName(gone.select("_last.row.*"))
     c = classify(source, current, keys, tracked, source_cols=cols, compare=compare, collation=collation)
+    if reopen:
+        c.rows = _returning(c.rows, current_col)
     rows = c.rows.persist(StorageLevel.MEMORY_AND_DISK)
     c.rows = rows
     start = high_water if high_water is not None else top_key
@@ -119,16 +137,16 @@ def scd2_load(
         closed_now = opened.limit(0)
     else:
         closing = case.isin(UPDATE, MISSING)
-        kept = rows.where(case.isin(SAME, UPDATE, MISSING, AMBIGUOUS) & (F.col("_t_n") == 1))
+        kept = rows.where(case.isin(SAME, UPDATE, REVIVE, MISSING, AMBIGUOUS) & (F.col("_t_n") == 1))
         projected = []
         for col in hist_cols:
             t_val = F.col(f"t.{col}")
             if col == status_col:
-                expr = F.when(case == UPDATE, F.lit("U")).when(case == MISSING, F.lit("D")).otherwise(t_val)
+                expr = F.when(case == UPDATE, F.lit("U")).when(case == MISSING, F.lit("D")).when(case == REVIVE, F.lit("I")).otherwise(t_val)
             elif col == valid_to:
-                expr = F.when(closing, stamp).otherwise(t_val)
+                expr = F.when(closing, stamp).when(case == REVIVE, ntz_literal(END_OF_TIME)).otherwise(t_val)
             elif col == current_col:
-                expr = F.when(closing, F.lit("N")).otherwise(t_val)
+                expr = F.when(closing, F.lit("N")).when(case == REVIVE, F.lit("Y")).otherwise(t_val)
             else:
                 expr = t_val
             projected.append(expr.alias(col))
@@ -140,9 +158,11 @@ def scd2_load(
             .unionByName(opened)
         )
         closed_history = history.where(~is_current).select(*hist_cols)
+        if reopen:
+            closed_history = closed_history.join(rows.where(case == REVIVE).select(F.col(f"t.{key_col}").alias(key_col)), key_col, "left_anti").select(*hist_cols)
         out = closed_history.unionByName(closed_now).unionByName(current_after)
-    changes = rows.where(case.isin(INSERT, UPDATE, MISSING)).select(
-        F.when(case == MISSING, F.lit("DELETE")).otherwise(case).alias("action"),
+    changes = rows.where(case.isin(INSERT, UPDATE, REVIVE, MISSING)).select(
+        F.when(case == MISSING, F.lit("DELETE")).when(case == REVIVE, F.lit(UPDATE)).otherwise(case).alias("action"),
         F.col(f"s.{source_id}").alias("src_sk"),
         (F.col(f"t.{key_col}") if history is not None else F.lit(None).cast("long")).alias("tgt_sk"),
         F.col("_changed").alias("changed"),
@@ -151,6 +171,19 @@ def scd2_load(
     return Scd2Result(out, changes, q, high_water=next_mark, cached=[rows], current=current_after, closed_now=closed_now)
 
 
+def _returning(rows: DataFrame, current_col: str) -> DataFrame:
+    """Classified rows where closed versions took part: an unchanged one is revived, others stand aside."""
+    case = F.col("_case")
+    closed = F.col("t").isNotNull() & ~F.coalesce(F.col(f"t.{current_col}") == "Y", F.lit(False))
+    aside = closed & (case != SAME)
+    return rows.where(~closed | (case != MISSING)).select(
+        *[c for c in rows.columns if c not in ("t", "_t_n", "_case")],
+        F.when(~aside, F.col("t")).alias("t"),
+        F.when(~aside, F.col("_t_n")).alias("_t_n"),
+        F.when(closed & (case == SAME), REVIVE).when(closed & (case == UPDATE), INSERT).otherwise(case).alias("_case"),
+    )
+
+
 def history_at(history: DataFrame, at: dt.datetime, valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Versions valid at ``at``: ``valid_from <= at < valid_to``, flags ignored."""
     t = ntz_literal(at)

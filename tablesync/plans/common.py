@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.load import LoadResult
+from tablesync.operators.validate import count_mismatches
 from tablesync.session import published_folder
 from tablesync.sources.snapshot import SNAPSHOT_SCHEMA, latest_load, load_rows, read_checked, read_table, table_path
 from tablesync.sources.store import VersionStore
@@ -42,6 +43,18 @@ def load_time(spark: SparkSession, data_dir: str, load_no: int) -> dt.datetime:
     return found[0]["as_of"]
 
 
+def contact_mismatches(source: DataFrame, target: DataFrame, mirror: DataFrame, history: DataFrame) -> DataFrame:
+    """Contacts that an extract and the live rows of the three targets do not hold equally often."""
+    live = F.coalesce(F.col("status") != "D", F.lit(True))
+    tables = {
+        "source": source.select("sk", *TRACKED).distinct(),
+        "target": target.where(live),
+        "mirror": mirror.where(live),
+        "history": history.where(F.col("is_current") == "Y"),
+    }
+    return count_mismatches(tables, TRACKED)
+
+
 def publish_result(
     spark: SparkSession, job: str, version: int, result: LoadResult, store: VersionStore | None = None
 ) -> tuple[VersionStore, object]:

@@ -20,10 +20,12 @@ from tablesync.functions.fingerprint import fingerprint
 from tablesync.operators.load import INSERT, MISSING, UPDATE, classify, merge_table, sync_table
 from tablesync.operators.scd2 import scd2_load
 from tablesync.plans.common import (
-    HISTORY_COLUMNS, LOG_COLUMNS, NAMES, TARGET_COLUMNS, TRACKED, latest_source, load_rows,
-    load_time, publish_result, snapshots,
+    HISTORY_COLUMNS, LOG_COLUMNS, NAMES, TARGET_COLUMNS, TRACKED, contact_mismatches, latest_source,
+    load_rows, load_time, publish_result, snapshots,
 )
+from tablesync.session import published_folder
 from tablesync.sources.snapshot import read_table
+from tablesync.sources.store import VersionStore
 
 
 def _merge(spark, data_dir, job, part="target", columns=TARGET_COLUMNS, source=None, **options) -> DataFrame:
@@ -229,6 +231,11 @@ def scd2_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scd2(spark, data_dir, "scd2_case_insensitive", collation="lcase_rtrim")
 
 
+def scd2_revive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 load in which a deleted contact that returns unchanged continues its closed version."""
+    return _scd2(spark, data_dir, "scd2_revive", reopen=True)
+
+
 def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change set of the type-2 load against current versions."""
     return _scd2(spark, data_dir, "scd2_null_safe", part="changes", columns=["action", "src_sk", "tgt_sk", "changed"])
@@ -240,3 +247,27 @@ def initial_load_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     result = scd2_load(src, None, NAMES, TRACKED, as_of=load_time(spark, data_dir, 1))
     store, commit = publish_result(spark, "initial_load_scd2", 1, result)
     return store.read("target", commit).select(*HISTORY_COLUMNS)
+
+
+def refresh_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all three contact targets to the newest extract and list the contacts on which they still differ.
+
+    The targets, their change sets and their quarantined rows are one version: readers
+    see all of them refreshed or none.  What remains has an ambiguous key, or is back
+    in the source and still flagged as deleted.
+    """
+    load_no, source = latest_source(spark, data_dir)
+    stored = {name: read_table(spark, data_dir, f"contact_{name}") for name in ("target", "mirror", "dim")}
+    results = {"dim": scd2_load(source, stored["dim"], NAMES, TRACKED, as_of=load_time(spark, data_dir, load_no))}
+    results["target"] = sync_table(source, stored["target"], NAMES, TRACKED)
+    results["mirror"] = merge_table(source, stored["mirror"], "sk", TRACKED, fingerprint_col="fingerprint")
+    parts = {}
+    for name, result in results.items():
+        parts |= {name: result.target, f"{name}_changes": result.changes, f"{name}_quarantine": result.quarantine}
+    store = VersionStore(spark, published_folder(spark, "refresh_all_targets"))
+    try:
+        commit = store.publish(load_no, parts, meta={f"{name}_high_water": r.high_water for name, r in results.items()})
+    finally:
+        for result in results.values():
+            result.release()
+    return contact_mismatches(source, *[store.read(name, commit) for name in stored])

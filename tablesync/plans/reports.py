@@ -12,10 +12,10 @@ from tablesync.operators.discovery import natural_keys, rare_shapes
 from tablesync.operators.keys import assign_keys
 from tablesync.operators.scd2 import history_at, history_report as _history_report, integrity_problems
 from tablesync.operators.validate import (
-    changed_ids_per_load, count_mismatches, fingerprint_collisions, natural_key_duplicates as _namesakes,
+    changed_ids_per_load, fingerprint_collisions, natural_key_duplicates as _namesakes,
     snapshot_problems, stale_fingerprints as _stale, value_profile,
 )
-from tablesync.plans.common import NAMES, TRACKED, latest_source, snapshots
+from tablesync.plans.common import NAMES, TRACKED, contact_mismatches, latest_source, snapshots
 from tablesync.sources.snapshot import LOAD_COLUMNS, load_rows, read_snapshot as _read_snapshot, read_table, table_path
 
 DIM_COLUMNS = ["sk", "first_name", "last_name", "email", "status", "valid_from", "valid_to", "is_current"]
@@ -101,15 +101,8 @@ def scd2_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts that the source extract and the three targets do not hold equally often."""
-    source = load_rows(snapshots(spark, data_dir), RECONCILED_LOAD).select(*LOAD_COLUMNS).distinct()
-    live = F.coalesce(F.col("status") != "D", F.lit(True))
-    tables = {
-        "source": source,
-        "target": read_table(spark, data_dir, "contact_target").where(live),
-        "mirror": read_table(spark, data_dir, "contact_mirror").where(live),
-        "history": read_table(spark, data_dir, "contact_dim").where(F.col("is_current") == "Y"),
-    }
-    return count_mismatches(tables, TRACKED)
+    source = load_rows(snapshots(spark, data_dir), RECONCILED_LOAD)
+    return contact_mismatches(source, *[read_table(spark, data_dir, f"contact_{name}") for name in ("target", "mirror", "dim")])
 
 
 def natural_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

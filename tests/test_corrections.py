@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesync.functions.cleanse import clean_column
+from tablesync.operators.history import joined_histories
 from tablesync.operators.load import merge_table, undo_merge
 from tablesync.operators.renames import edit_keys
+from tablesync.operators.scd2 import scd2_load
 from tablesync.plans import history, loads, replay
 from tablesync.plans.common import HISTORY_COLUMNS, TARGET_COLUMNS
 from tablesync.sources.store import VersionStore
@@ -178,3 +180,99 @@ def test_late_snapshot_gives_the_history_of_a_timely_one(spark, folder, scratch)
     for sk, old in former.items():
         assert now[sk][1:4] == old[1:4]
         assert now[sk]["valid_from"] < old["valid_to"] and old["valid_from"] < now[sk]["valid_to"]
+
+
+def test_contacts_and_addresses_stand_together_as_at_each_load_time(spark, folder):
+    runs = rows(folder, "load_runs", "load_no", "as_of", "outcome")
+    times = {k: t for k, t, outcome in runs if outcome == "succeeded"}
+    extracts = collections.defaultdict(lambda: collections.defaultdict(set))
+    for k, sk, *state in rows(folder, "contact_snapshot", "load_no", "sk", "first_name", "last_name", "email"):
+        extracts[k][sk].add(tuple(state))
+    versions = history.address_history(spark, str(folder)).collect()
+    contacts, open_rows, expected = {}, {}, []
+    for k in sorted(times):
+        states = {sk: next(iter(s)) if len(s) == 1 else contacts.get(sk) for sk, s in extracts[k].items()}
+        contacts = {sk: s for sk, s in states.items() if s}
+        homes = collections.defaultdict(list)
+        for v in versions:
+            if v["valid_from"] <= times[k] < v["valid_to"]:
+                homes[v["sk"]].append((v["addr_id"], v["address_line"], v["city"], v["country"]))
+        now = {(sk, *s, *home) for sk, s in contacts.items() for home in homes.get(sk, [(None,) * 4])}
+        expected += [(*r, since, times[k], "N") for r, since in open_rows.items() if r not in now]
+        open_rows = {r: open_rows.get(r, times[k]) for r in now}
+    expected += [(*r, since, END, "Y") for r, since in open_rows.items()]
+    assert bag(history.contact_address_history(spark, str(folder)).collect()) == bag(expected)
+
+
+def test_address_gaps_leave_the_contact_alone(spark):
+    day = [dt.datetime(2026, 1, d) for d in range(1, 10)]
+    people = spark.createDataFrame([(1, "a", day[0], day[6]), (2, "b", day[1], END)], "sk long, name string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    homes = [(1, 7, day[1], day[3]), (1, 8, day[2], day[4]), (1, 7, day[5], END), (3, 9, day[0], END), (None, 5, day[0], END)]
+    homes = spark.createDataFrame(homes, "sk long, home long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    assert bag(joined_histories(people, homes, "sk").collect()) == bag([
+        (1, "a", None, day[0], day[1]), (1, "a", 7, day[1], day[3]), (1, "a", 8, day[2], day[4]),
+        (1, "a", None, day[4], day[5]), (1, "a", 7, day[5], day[6]), (2, "b", None, day[1], END),
+    ])
+    assert joined_histories(people.limit(0), homes, "sk").isEmpty()
+    assert joined_histories(people, homes.limit(0), "sk").count() == 2
+
+
+def test_returning_contacts_continue_their_deleted_version(spark):
+    day = [dt.datetime(2026, 1, d) for d in range(1, 10)]
+    schema = "sk long, name string, email string, status string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current string"
+    old = [
+        (1, "same", "x", "U", day[0], day[1], "N"), (2, "same", None, "D", day[1], day[2], "N"),
+        (3, "other", "x", "D", day[0], day[1], "N"),
+        (4, "updated", "x", "U", day[0], day[1], "N"),  # the newest version was not closed by a delete
+        (5, "live", "x", "D", day[0], day[1], "N"), (6, "live", "y", "I", day[1], END, "Y"),
+        (7, "away", "x", "D", day[0], day[1], "N"), (8, "twice", "x", "D", day[0], day[1], "N"),
+        (9, None, "x", "D", day[0], day[1], "N"),
+    ]
+    source = [(11, "same", None), (12, "other", "y"), (13, "updated", "x"), (14, "live", "x"), (15, "twice", "x"), (16, "twice", "x"), (17, None, "x")]
+    source = spark.createDataFrame(source, "sk long, name string, email string")
+    result = scd2_load(source, spark.createDataFrame(old, schema), ["name"], ["name", "email"], as_of=day[5], reopen=True)
+    new = ("I", day[5], END, "Y")
+    after = [
+        old[0], (2, "same", None, "I", day[1], END, "Y"), *old[2:5], (6, "live", "y", "U", day[1], day[5], "N"), *old[6:],
+        (10, "other", "y", *new), (11, "updated", "x", *new), (12, None, "x", *new), (13, "live", "x", *new),
+    ]
+    assert bag(result.target.collect()) == bag(after)
+    assert {(r["action"], r["src_sk"], r["tgt_sk"]) for r in result.changes.collect()} == {
+        ("UPDATE", 11, 2), ("INSERT", 12, None), ("INSERT", 13, None), ("UPDATE", 14, 6), ("INSERT", 17, None),
+    }
+    assert {r["sk"] for r in result.quarantine.collect()} == {15, 16}
+    again = scd2_load(source, spark.createDataFrame(after, schema), ["name"], ["name", "email"], as_of=day[6], reopen=True)
+    assert {r["name"] for r in again.target.exceptAll(result.target).collect()} == {None}
+
+
+def test_refreshed_targets_agree_but_for_ambiguous_contacts(spark, folder):
+    source = rows(folder, "contact_snapshot", "load_no", "sk", "first_name", "last_name", "email")
+    newest = max(r[0] for r in source)
+    held = [[r[1:] for r in {r[1:] for r in source if r[0] == newest}]]  # rows sent twice count once
+    for job in (loads.sync_null_safe_hard, loads.merge_null_safe_hard):
+        held.append([r[1:4] for r in job(spark, str(folder)).collect() if r["status"] != "D"])
+    held.append([r[1:4] for r in loads.scd2_null_safe(spark, str(folder)).collect() if r["is_current"] == "Y"])
+    counts = [collections.Counter(table) for table in held]
+    expected = [(*c, *(n[c] for n in counts)) for c in set().union(*counts) if len({n[c] for n in counts}) > 1]
+    assert expected and bag(loads.refresh_all_targets(spark, str(folder)).collect()) == bag(expected)
+
+
+def test_targets_are_refreshed_together_or_not_at_all(spark, folder, scratch, monkeypatch):
+    spark.conf.set("spark.tablesync.state", scratch)
+    try:
+        write = VersionStore.write
+
+        def stops_at_mirror(self, attempt, part, df):
+            if part == "mirror":
+                raise OSError("made up for the test")
+            write(self, attempt, part, df)
+
+        monkeypatch.setattr(VersionStore, "write", stops_at_mirror)
+        with pytest.raises(OSError):
+            loads.refresh_all_targets(spark, str(folder))
+        assert VersionStore(spark, f"{scratch}/refresh_all_targets").latest() is None
+        monkeypatch.setattr(loads, "load_time", lambda *_: dt.datetime(2000, 1, 1))
+        with pytest.raises(ValueError, match="earlier"):
+            loads.refresh_all_targets(spark, str(folder))
+    finally:
+        spark.conf.unset("spark.tablesync.state")
