@@ -44,6 +44,14 @@ def test_every_column_identifies_one_row_or_none(spark):
     assert natural_keys(table.limit(0)) == [(["a"], False), (["b"], False)]
 
 
+def test_a_wide_table_does_not_try_every_set(spark):
+    columns = [f"c{i:02d}" for i in range(18)]  # 48,620 sets of nine columns alone
+    rows = [[i] * 18 for i in range(18)]
+    rows += [[i] * i + [-1] + [i] * (17 - i) for i in range(18)]  # each differs from the one above in one column
+    table = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in columns))
+    assert natural_keys(table) == [(columns, False)]
+
+
 def test_keys_of_the_contact_tables(spark, data_root):
     folder = str(data_root / "sf0.001")
     found = {}
