@@ -4,8 +4,8 @@ Two steps keep the join exact without comparing everything:
 
 1. *Who could be linked.*  The hash space is cut into more ranges than two
    linked sets can have differing shingles, so they agree on several whole
-   ranges.  Every document emits one key per range and stays a candidate if other
-   documents hold enough of its keys; a passage found in many documents is seldom
+   ranges.  Every set emits one key per range and stays a candidate if other
+   sets hold enough of its keys; a passage found in many documents is seldom
    enough.  Candidates that share a key, directly or through others, form a group.
    Each key is aggregated to one hub, so no pairs are listed.
 2. *Who is.*  Each candidate group (or, for a very large one, each pair of
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
@@ -82,12 +82,16 @@ def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarr
         yield max(1, spare + 1 - gaps), keys.view(np.int64)
 
 
+def _print(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def _marks(words: int):
     """Each text's number of shingles and a digest of their set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch.column(1), words)]
+            found = [(len(s), _print(s)) for s in shingle_sets(batch.column(1), words)]
             sizes, prints = zip(*found) if found else ((), ())
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "print"])
@@ -96,41 +100,45 @@ def _marks(words: int):
 
 
 def _keys(words: int, percent: int):
-    """Each text's range keys, one row per size step."""
+    """The range keys of each text's set, one row per size step; a set that comes again in a task is left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()
         for batch in batches:
-            found = [(i, *step) for i, s in enumerate(shingle_sets(batch.column(1), words)) for step in range_keys(s, percent)]
-            rows, needs, keys = zip(*found) if found else ((), (), ())
+            prints, needs, keys = [], [], []
+            for shingles in shingle_sets(batch.column(0), words):
+                mark = _print(shingles)
+                if mark not in seen:
+                    seen.add(mark)
+                    for need, found in range_keys(shingles, percent):
+                        prints.append(mark)
+                        needs.append(need)
+                        keys.append(found)
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, dtype=np.int64), *keys])
             columns = [
-                batch.column(0).take(pa.array(rows, pa.int64())),
+                pa.array(prints, pa.binary()),
                 pa.array(needs, pa.int32()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "need", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, names=["print", "need", "keys"])
 
     return run
 
 
 def _candidates(keyed: DataFrame, staging: Staging) -> DataFrame:
-    """Candidate groups from rows of ``doc_id, need, key``: ``node, component`` as ``components`` gives them.
+    """Candidate groups from rows of ``node, need, key``: ``node, component`` as ``components`` gives them.
 
-    Documents with too few keys that others hold cannot be linked and leave first.
-    Steps of a document that need equally many keys are counted together, which
-    keeps more, never less.
+    Sets with too few keys that others hold cannot be linked and leave first.
+    Steps of a set that need equally many keys are counted together, which
+    keeps more, never less.  Rows may repeat.
     """
-    common = keyed.groupBy("key").count().where("count > 1")
-    enough = (
-        keyed.join(common, "key", "left_semi")
-        .groupBy("doc_id", "need")
-        .agg(F.collect_list("key").alias("keys"))
-        .where(F.size("keys") >= F.col("need"))
-    )
-    held = staging.save(enough.select("doc_id", F.explode("keys").alias("key")))
-    hubs = held.groupBy("key").agg(F.min("doc_id").alias("v"))
-    return components(held.join(hubs, "key").select(F.col("doc_id").alias("u"), "v"), staging)
+    holders = Window.partitionBy("key")
+    common = keyed.select("*", F.min("node").over(holders).alias("low"), F.max("node").over(holders).alias("high")).where("low <> high")
+    enough = common.groupBy("node", "need").agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.col("need"))
+    held = staging.save(enough.select("node", F.explode("keys").alias("key")))
+    hubs = held.groupBy("key").agg(F.min("node").alias("v"))
+    return components(held.join(hubs, "key").select(F.col("node").alias("u"), "v"), staging)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -205,8 +213,8 @@ def _search(words: int, percent: int):
     return run
 
 
-def _units(groups: DataFrame, nodes: DataFrame, percent: int, staging: Staging) -> DataFrame:
-    """The search tasks each candidate takes part in: ``doc_id, unit``.
+def _units(groups: DataFrame, sets: DataFrame, percent: int, staging: Staging) -> DataFrame:
+    """The search tasks each candidate takes part in: ``doc_id, unit``, from sets of ``node, doc_id, n_shingles``.
 
     Small groups share tasks.  A group beyond ``UNIT_SHINGLES`` is cut into size
     classes, linked sets being in the same or the next one, and a class beyond it
@@ -216,7 +224,7 @@ def _units(groups: DataFrame, nodes: DataFrame, percent: int, staging: Staging)
     hubs = groups.select(F.col("component").alias("node"), "component").distinct()
     rows = staging.save(
         groups.unionByName(hubs)
-        .join(nodes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+        .join(sets, "node")
         .withColumn("level", F.floor(F.log(F.col("n_shingles")) / ratio))
     )
     cells = rows.groupBy("component", "level").agg(F.sum("n_shingles").alias("held"))
@@ -226,7 +234,7 @@ def _units(groups: DataFrame, nodes: DataFrame, percent: int, staging: Staging)
         (rows.agg(F.sum("n_shingles")).first()[0] or 0) // UNIT_SHINGLES,
     )
     small = rows.join(totals.where(F.col("total") <= UNIT_SHINGLES), "component").select(
-        "node", F.concat_ws(":", F.lit("s"), F.pmod(F.xxhash64("component"), F.lit(buckets))).alias("unit")
+        "doc_id", F.concat_ws(":", F.lit("s"), F.pmod(F.xxhash64("component"), F.lit(buckets))).alias("unit")
     )
     blocks = F.ceil(F.col("held") * 2 / UNIT_SHINGLES)
     sized = cells.join(totals.where(F.col("total") > UNIT_SHINGLES), "component").withColumn("blocks", blocks)
@@ -241,7 +249,7 @@ def _units(groups: DataFrame, nodes: DataFrame, percent: int, staging: Staging)
     large = (
         rows.join(near, ["component", "level"])
         .withColumn("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("node", F.concat_ws(":", "component", F.to_json(F.least(mine, theirs)), F.to_json(F.greatest(mine, theirs))).alias("unit"))
+        .select("doc_id", F.concat_ws(":", "component", F.to_json(F.least(mine, theirs)), F.to_json(F.greatest(mine, theirs))).alias("unit"))
     )
     return small.unionByName(large)
 
@@ -265,12 +273,12 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     marks = staging.save(texts.mapInArrow(_marks(words), "doc_id long, n_shingles long, print binary"))
     filled = marks.where("n_shingles > 0 and doc_id is not null")
     firsts = staging.save(filled.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")))
-    # keys take more room than texts, so they are made twice and never written
-    distinct = texts.join(firsts.select("doc_id"), "doc_id", "left_semi")
-    keyed = distinct.mapInArrow(_keys(words, percent), "doc_id long, need int, keys array<long>")
-    groups = _candidates(keyed.select("doc_id", "need", F.explode("keys").alias("key")), staging)
-    units = staging.save(_units(groups, firsts.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), percent, staging).distinct())
-    links = texts.join(units.withColumnRenamed("node", "doc_id"), "doc_id")
+    # every text gives its keys where it is read: to bring each set's first text together would move them all
+    keyed = texts.where("doc_id is not null").select("text").mapInArrow(_keys(words, percent), "print binary, need int, keys array<long>")
+    node = F.xxhash64("print").alias("node")  # sets that share a number are only searched together
+    groups = _candidates(keyed.select(node, "need", F.explode("keys").alias("key")), staging)
+    units = staging.save(_units(groups, firsts.select(node, "doc_id", "n_shingles"), percent, staging).distinct())
+    links = texts.join(units, "doc_id")
     found = components(links.groupBy("unit").applyInPandas(_search(words, percent), "u long, v long"), staging)
     classes = firsts.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "print", F.coalesce("component", "doc_id").alias("first")

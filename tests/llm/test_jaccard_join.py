@@ -2,7 +2,8 @@ import numpy as np
 from copies import brute, made_up_texts
 from pyspark.sql import functions as F
 
-from tablesync.llm.jaccard_join import jaccard_groups, range_keys
+from tablesync.llm.jaccard_join import _candidates, jaccard_groups, range_keys
+from tablesync.llm.staging import Staging
 
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
@@ -53,3 +54,9 @@ def test_a_passage_in_many_texts_makes_few_candidates():
     assert (counts > 1).any()
     common = values[counts > 1]
     assert sum(np.isin(keys, common).sum() >= need for *_, need, keys in held) < len(held) / 2
+
+
+def test_repeated_rows_of_one_set_are_no_candidates(spark):
+    rows = [(7, 2, k) for k in (1, 2, 3)] * 3 + [(n, 2, k) for n in (4, 9) for k in (5, 6)]
+    found = _candidates(spark.createDataFrame(rows, "node long, need int, key long"), Staging(spark, "test"))
+    assert [tuple(r) for r in found.collect()] == [(9, 4)]
