@@ -9,70 +9,54 @@ several times faster than encoding it at once.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KNOWN_CHARS = 3_000_000
-"""Characters of remembered words at which the memory starts anew."""
+KNOWN_BYTES = 3_000_000
+"""Size of the remembered words at which the memory starts anew."""
 
 JOINED_WORDS = 256
 """New words that are encoded as one text, which costs less than a call for each."""
 
 _BLANK = (
-    r"\x00-\x20\x7f-\xa0\u0300-\u036f\u1680\u180e\u2000-\u200f"
-    r"\u2028-\u202f\u205f-\u206f\u3000\ufeff"
+    r"\x00-\x20\x7f-\x{a0}\x{300}-\x{36f}\x{1680}\x{180e}\x{2000}-\x{200f}"
+    r"\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}"
 )
-_WHOLE = re.compile(rf"\n?[^{_BLANK}](?:[\s\S]*[^{_BLANK}])?")
+_WHOLE = rf"(?s)^\n?[^{_BLANK}](?:.*[^{_BLANK}])?$"
 """A piece between two spaces that can be encoded on its own."""
 
 
-def _spaced(piece: str) -> str:
-    """A piece with the blank that parts it from the one before."""
-    return piece if piece[:1] == "\n" else " " + piece
+def _spaced(pieces: pa.Array, first: np.ndarray | bool = False) -> pa.Array:
+    """Pieces with the blank that parts each from the one before; a text's first piece has none."""
+    bare = pc.or_(pc.starts_with(pieces, "\n"), pa.scalar(first) if isinstance(first, bool) else pa.array(first))
+    return pc.binary_join_element_wise(pc.if_else(bare, "", " "), pieces, "")
 
 
-class _Numbers(dict):
-    """Consecutive numbers for texts, in the order in which they are first asked for."""
-
-    def __init__(self) -> None:
-        self.count = 0
-        self.fresh: list[str] = []  # numbered texts that are still to be encoded
-
-    def add(self, text: str) -> int:
-        self.fresh.append(text)
-        self.count += 1
-        return self.count - 1
-
-
-class _Words(_Numbers):
-    """Number of each piece with its blank; pieces that need their neighbours get -1."""
-
-    def __missing__(self, piece: str) -> int:
-        plain = piece and piece.isascii() and piece.isprintable()  # most words, and quickly told
-        self[piece] = number = self.add(_spaced(piece)) if plain or _WHOLE.fullmatch(piece) else -1
-        return number
+def _joined(texts: pa.Array, bounds: np.ndarray) -> list[str]:
+    """The texts between consecutive bounds, each group as one."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), texts), "").to_pylist()
 
 
-class _Runs(_Numbers):
-    """Number of each text that is encoded exactly as it is."""
+class _Memory:
+    """Texts numbered in the order in which they were learned, and their ids one after another.
 
-    def __missing__(self, text: str) -> int:
-        self[text] = number = self.add(text)
-        return number
-
-
-class _Ids:
-    """The ids of numbered texts, one after another."""
+    All of it lies in a few arrays, which take a fraction of the space of as many strings.
+    """
 
     def __init__(self) -> None:
+        self.texts = pa.array([], pa.string())
         self.flat = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def extend(self, flat: np.ndarray, counts: np.ndarray) -> None:
+    def find(self, texts: pa.Array) -> np.ndarray:
+        """The number of each text, -1 for unknown ones."""
+        return pc.fill_null(pc.index_in(texts, value_set=self.texts), -1).to_numpy().astype(np.int64)
+
+    def extend(self, texts: pa.Array, flat: np.ndarray, counts: np.ndarray) -> None:
+        self.texts = pa.concat_arrays([self.texts, texts])
         self.flat = np.concatenate([self.flat, flat])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
 
@@ -94,42 +78,50 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.runs = _Words(), _Runs()
-        self.word_ids, self.run_ids = _Ids(), _Ids()
-        self.chars = 0
+        self.words, self.runs = _Memory(), _Memory()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=np.uint32) for e in found]
 
-    def _learn_words(self) -> None:
+    def _learn_words(self, fresh: pa.Array) -> None:
         """Encode new words in joined texts, cut where the bytes behind the ids reach a word's end."""
-        fresh, self.words.fresh = self.words.fresh, []
-        groups = [fresh[i : i + JOINED_WORDS] for i in range(0, len(fresh), JOINED_WORDS)]
+        words = _spaced(fresh)
+        bounds = np.append(np.arange(0, len(words), JOINED_WORDS), len(words))
+        sizes = pc.binary_length(words).to_numpy().astype(np.int64) - 1 + self.blank
         flat, counts = [], []
-        for group, ids in zip(groups, self._encode(["".join(g) for g in groups])):
-            sizes = np.fromiter((len(w.encode()) for w in group), np.int64, len(group)) - 1 + self.blank
-            ends, reached = np.cumsum(sizes), np.cumsum(self.widths[ids])
+        for a, b, ids in zip(bounds[:-1], bounds[1:], self._encode(_joined(words, bounds))):
+            ends, reached = np.cumsum(sizes[a:b]), np.cumsum(self.widths[ids])
             cuts = np.searchsorted(reached, ends)
             if len(reached) == 0 or reached[-1] != ends[-1] or (reached[cuts] != ends).any():
-                alone = self._encode(group)  # the tokenizer changed the length of some word
-                ids, cuts = np.concatenate(alone), np.cumsum([len(a) for a in alone]) - 1
+                alone = self._encode(words[a:b].to_pylist())  # the tokenizer changed the length of some word
+                ids, cuts = np.concatenate(alone), np.cumsum([len(i) for i in alone]) - 1
             flat.append(ids)
             counts.append(np.diff(cuts, prepend=-1))
-        if fresh:
-            self.word_ids.extend(np.concatenate(flat), np.concatenate(counts))
-            self.chars += sum(map(len, fresh))
-
-    def _learn_runs(self) -> None:
-        fresh, self.runs.fresh = self.runs.fresh, []
-        if fresh:
-            found = self._encode(fresh)
-            self.run_ids.extend(np.concatenate(found), np.array([len(f) for f in found]))
-            self.chars += sum(map(len, fresh))
+        self.words.extend(fresh, np.concatenate(flat), np.concatenate(counts))
+
+    def _word_numbers(self, pieces: pa.Array) -> np.ndarray:
+        """Number of each distinct piece with its blank; pieces that need their neighbours get -1."""
+        numbers = self.words.find(pieces)
+        fresh = np.flatnonzero(numbers < 0)
+        fresh = fresh[pc.match_substring_regex(pieces.take(pa.array(fresh)), _WHOLE).to_numpy(zero_copy_only=False)]
+        if len(fresh):
+            numbers[fresh] = len(self.words.texts) + np.arange(len(fresh))
+            self._learn_words(pieces.take(pa.array(fresh)))
+        return numbers
+
+    def _run_numbers(self, runs: pa.Array) -> np.ndarray:
+        """Number of each text that is encoded exactly as it is."""
+        coded = runs.dictionary_encode()
+        fresh = coded.dictionary.filter(pa.array(self.runs.find(coded.dictionary) < 0))
+        if len(fresh):
+            found = self._encode(fresh.to_pylist())
+            self.runs.extend(fresh, np.concatenate(found), np.array([len(f) for f in found]))
+        return self.runs.find(coded.dictionary)[coded.indices.to_numpy()]
 
     def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and each text's end points in them; null reads as empty."""
-        if self.chars > KNOWN_CHARS:
+        if self.words.texts.nbytes + self.runs.texts.nbytes > KNOWN_BYTES:
             self._forget()
         if not len(texts):
             return np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
@@ -137,8 +129,7 @@ class TextEncoder:
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
         bounds = pieces.offsets.to_numpy().astype(np.int64)
         coded = pieces.flatten().dictionary_encode()
-        distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        numbers = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))[which]
+        numbers = self._word_numbers(coded.dictionary)[coded.indices.to_numpy()]
 
         # A token may reach over a blank next to a piece that is not whole, so those
         # pieces are encoded with their neighbours, and so is a text's first one.
@@ -149,23 +140,20 @@ class TextEncoder:
         at = np.append(np.flatnonzero(heads), len(numbers))
         first = np.zeros(len(numbers), dtype=bool)
         first[bounds[:-1]] = True
-        numbers = numbers[at[:-1]]
-        own = np.flatnonzero(first[at[:-1]] | (np.diff(at) > 1) | (numbers < 0))
-        for i in own.tolist():
-            run = [distinct[k] for k in which[at[i] : at[i + 1]].tolist()]
-            lead = run[0] if first[at[i]] else _spaced(run[0])
-            numbers[i] = self.runs[lead + "".join(map(_spaced, run[1:]))]
-        self._learn_words()
-        self._learn_runs()
-
-        numbers[own] += self.words.count  # runs come after all words
-        starts = np.concatenate([self.word_ids.ends, self.run_ids.ends[1:] + self.word_ids.ends[-1]])
-        held = pa.LargeListArray.from_arrays(starts, np.concatenate([self.word_ids.flat, self.run_ids.flat]))
-        found = held.take(pa.array(numbers))
+        numbers, sizes = numbers[at[:-1]], np.diff(at)
+        own = first[at[:-1]] | (sizes > 1) | (numbers < 0)
+        held = np.flatnonzero(np.repeat(own, sizes))  # pieces of those runs
+        parts = _spaced(coded.dictionary.take(coded.indices.take(pa.array(held))), first[held])
+        runs = _joined(parts, np.append(0, np.cumsum(sizes[own])))
+        numbers[own] = self._run_numbers(pa.array(runs, pa.string())) + len(self.words.texts)  # runs come after all words
+
+        starts = np.concatenate([self.words.ends, self.runs.ends[1:] + self.words.ends[-1]])
+        known = pa.LargeListArray.from_arrays(starts, np.concatenate([self.words.flat, self.runs.flat]))
+        found = known.take(pa.array(numbers))
         return found.flatten().to_numpy(), found.offsets.to_numpy()[np.searchsorted(at, bounds)]
 
 
-def encode_documents(tool: TextEncoder, texts: pa.Array, end_id: int, size: int = 2_000_000):
+def encode_documents(tool: TextEncoder, texts: pa.Array, end_id: int, size: int = 1_000_000):
     """Yield ``ids, ends`` for runs of about ``size`` bytes of texts, each closed by ``end_id``."""
     first = 0
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()

@@ -1,6 +1,7 @@
 import io
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -30,6 +31,16 @@ def test_remembered_words_give_the_ids_of_whole_texts(data_root):
             assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_remembered_words_take_little_memory():
+    tool = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" ".join(f"w{i + k}" for k in range(1000)) for i in range(0, 100_000, 1000)]
+    tracemalloc.start()
+    tool.encode(texts)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 50 * 100_000
+
+
 class _Sized(io.BytesIO):
     def size(self):
         return len(self.getvalue())
