@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablesync import fingerprint, merge_table
+from tablesync import fingerprint, merge_table, sync_table
 from tablesync.functions.compare import fold_case_rtrim
 
 TRACKED = ["name", "email"]
@@ -42,3 +42,17 @@ def test_every_merge_stores_fresh_fingerprints(spark):
 def test_only_trailing_spaces_fold(spark):
     texts = spark.createDataFrame([("Ab  ",), ("Ab \n",), ("Ab\n",), ("Ab\t",)], "t string")
     assert [r[0] for r in texts.select(fold_case_rtrim(F.col("t"))).collect()] == ["ab", "ab \n", "ab\n", "ab\t"]
+
+
+def test_few_ambiguous_keys_need_no_shuffle_of_the_source(spark):
+    source = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, "b", "z")], "sk long, name string, email string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # so that only the load itself can choose
+    try:
+        result = sync_table(source, None, ["name"], ["name", "email"])
+        plan = result.quarantine._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r["sk"] for r in result.quarantine.collect()) == [1, 2]
+        result.release()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
