@@ -18,6 +18,7 @@ from tablesync.llm.language import UNKNOWN, identify, train
 from tablesync.llm.mixing import mix_sources, repeat_rows
 from tablesync.llm.packing import cut_documents, pack
 from tablesync.llm.personal_data import mark_personal_data
+from tablesync.llm.row_filter import other_rows, possible_rows
 from tablesync.llm.staging import Staging
 from tablesync.sources.snapshot import read_table
 
@@ -39,10 +40,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Documents are near copies if their sets of 5-word shingles overlap by 80 % or more.
     Of rows with the same doc_id and text one stays; rows without a doc_id all stay.
     """
-    groups = jaccard_groups(docs, words=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    groups = jaccard_groups(docs, words=5, percent=80).where("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(F.expr("doc_id = component_id")).alias("first"))
+    ids = Staging(spark, "copies").save(ids)
+    open_ = ids.where("n > 1 or not first")  # all other rows stay, so their texts need not move
+    unsure = possible_rows(docs, "doc_id", open_).join(ids.where("first"), "doc_id", "left_semi")
+    return other_rows(docs, "doc_id", open_).unionByName(unsure.dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

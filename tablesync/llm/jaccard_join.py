@@ -6,7 +6,9 @@ Two steps keep the join exact without comparing everything:
    linked sets can have differing shingles, so they agree on several whole
    ranges.  Every set emits one key per range and stays a candidate if other
    sets hold enough of its keys; a passage found in many documents is seldom
-   enough.  Candidates that share a key, directly or through others, form a group.
+   enough.  Each candidate then gives up its most frequent keys, as many as a
+   linked partner can spare, so that such passages do not chain candidates either.
+   Those that still share a key, directly or through others, form a group.
    Each key is aggregated to one hub, so no pairs are listed.
 2. *Who is.*  Each candidate group (or, for a very large one, each pair of
    blocks of similar size classes) is searched with an inverted index by
@@ -15,6 +17,9 @@ Two steps keep the join exact without comparing everything:
    survivors in the long lists by binary search.
 
 Equal sets are collapsed first, so exact copies cost one row each.
+
+How many ranges long sets surely share follows from hashes being random, so a
+link can be missed with a chance of 2**-64, like that of two shingles with one hash.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
+from tablesync.llm.row_filter import possible_rows
 from tablesync.llm.shingles import mix, shingle_sets
 from tablesync.llm.staging import Staging
 
@@ -50,6 +57,22 @@ def _size_steps() -> list[int]:
 _STEPS = _size_steps()
 
 
+@lru_cache(1 << 14)
+def _likely_common(n: int, ranges: int, percent: int) -> int:
+    """Filled ranges that a set of ``n`` shingles has in common with any linked one, but for a chance of 2**-64.
+
+    Hashes fall into ranges at random.  A range is common if it gets shared shingles
+    and none of the others.  The union has ``n`` to ``n * 100 / percent`` shingles, and the
+    expected share of common ranges is least at one of these ends.  Ranges compete for
+    shingles, so Chernoff's bound for independent draws holds for them too.
+    """
+    miss, union = 1 - 1 / ranges, np.array([n, n * 100 / percent])
+    share = float(np.min(miss ** (union * (100 - percent) / 100) - miss**union))
+    part = np.arange(1, int(share * ranges)) / ranges
+    doubt = ranges * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
+    return int((doubt >= 64 * math.log(2)).sum())
+
+
 def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """Keys of all filled hash ranges, for every size step a linked partner may use.
 
@@ -57,7 +80,8 @@ def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarr
     a similarity of ``percent`` or more differ in at most ``apart`` of them, so of
     ``apart + 1 + spare`` ranges more than ``spare`` agree.  Some of those may be
     empty, so before the keys comes the number of them that a linked partner surely
-    has too.  A set with more than ``spare`` empty ranges also has keys for those.
+    has too.  A set with more than ``spare`` empty ranges also has keys for those,
+    unless it is long enough to have filled ones in common with every partner.
     """
     n = len(hashes)
     if not n:
@@ -76,10 +100,11 @@ def range_keys(hashes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarr
         salt = mix(np.array([step + 1], dtype=np.uint64))
         keys = mix(np.add.reduceat(mix(hashes ^ salt), starts) + slot[starts])
         gaps = ranges - len(starts)
-        if gaps > spare:
+        likely = _likely_common(n, ranges, percent)
+        if gaps > spare and not likely:
             empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), slot[starts])
             keys = np.concatenate([keys, mix(mix(empty) ^ salt)])
-        yield max(1, spare + 1 - gaps), keys.view(np.int64)
+        yield max(1, spare + 1 - gaps, likely), keys.view(np.int64)
 
 
 def _print(shingles: np.ndarray) -> bytes:
@@ -132,11 +157,21 @@ def _candidates(keyed: DataFrame, staging: Staging) -> DataFrame:
     Sets with too few keys that others hold cannot be linked and leave first.
     Steps of a set that need equally many keys are counted together, which
     keeps more, never less.  Rows may repeat.
+
+    Of the keys that two linked sets share, the rarest has at least ``need - 1`` others
+    after it in either set.  So each set can drop its ``need - 1`` most frequent keys,
+    and the two still meet.
     """
     holders = Window.partitionBy("key")
-    common = keyed.select("*", F.min("node").over(holders).alias("low"), F.max("node").over(holders).alias("high")).where("low <> high")
-    enough = common.groupBy("node", "need").agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.col("need"))
-    held = staging.save(enough.select("node", F.explode("keys").alias("key")))
+    common = keyed.select(
+        "*",
+        F.min("node").over(holders).alias("low"),
+        F.max("node").over(holders).alias("high"),
+        F.count("*").over(holders).alias("times"),
+    ).where("low <> high")
+    ranked = common.groupBy("node", "need").agg(F.sort_array(F.collect_set(F.struct("times", "key"))).alias("keys"))
+    rarest = F.slice("keys", 1, F.size("keys") - F.col("need") + 1)["key"]
+    held = staging.save(ranked.where(F.size("keys") >= F.col("need")).select("node", F.explode(rarest).alias("key")))
     hubs = held.groupBy("key").agg(F.min("node").alias("v"))
     return components(held.join(hubs, "key").select(F.col("node").alias("u"), "v"), staging)
 
@@ -278,7 +313,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     node = F.xxhash64("print").alias("node")  # sets that share a number are only searched together
     groups = _candidates(keyed.select(node, "need", F.explode("keys").alias("key")), staging)
     units = staging.save(_units(groups, firsts.select(node, "doc_id", "n_shingles"), percent, staging).distinct())
-    links = texts.join(units, "doc_id")
+    links = possible_rows(texts, "doc_id", units).join(units, "doc_id")
     found = components(links.groupBy("unit").applyInPandas(_search(words, percent), "u long, v long"), staging)
     classes = firsts.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "print", F.coalesce("component", "doc_id").alias("first")

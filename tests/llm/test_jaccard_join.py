@@ -60,3 +60,9 @@ def test_repeated_rows_of_one_set_are_no_candidates(spark):
     rows = [(7, 2, k) for k in (1, 2, 3)] * 3 + [(n, 2, k) for n in (4, 9) for k in (5, 6)]
     found = _candidates(spark.createDataFrame(rows, "node long, need int, key long"), Staging(spark, "test"))
     assert [tuple(r) for r in found.collect()] == [(9, 4)]
+
+
+def test_a_key_that_all_candidates_hold_does_not_join_their_groups(spark):
+    rows = [(n, 2, k) for n in range(1, 9) for k in (0, 1 + (n - 1) // 2)]
+    found = _candidates(spark.createDataFrame(rows, "node long, need int, key long"), Staging(spark, "test"))
+    assert {tuple(r) for r in found.collect()} == {(2, 1), (4, 3), (6, 5), (8, 7)}
