@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, staging: Sta
             nonlocal done
             for batch in batches:
                 lengths = []
-                for found, ends in encode_documents(tool, batch.column(1), end_id):
+                for found, ends in encode_documents(tool, batch.column(1), end_id, size=2_000_000):
                     lengths.append(np.diff(ends))
                     yield found
                 counts = np.concatenate([np.zeros(0, dtype=np.int64), *lengths])

@@ -3,19 +3,22 @@
 Byte-pair tokenizers split a text at white space before anything else, so a word
 with the space or line break before it always gives the same ids.  Encoding each
 distinct word once and looking the rest up gives the ids of the whole text
-several times faster than encoding it at once.
+several times faster than encoding it at once.  They also part a mark from the
+letter before it, and some ignore case, so "word", "word," and "Word" need only
+one entry there.
 """
 
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-KNOWN_BYTES = 3_000_000
+KNOWN_BYTES = 5_000_000
 """Size of the remembered words at which the memory starts anew."""
 
 JOINED_WORDS = 256
@@ -28,6 +31,9 @@ _BLANK = (
 _WHOLE = rf"(?s)^\n?[^{_BLANK}](?:.*[^{_BLANK}])?$"
 """A piece between two spaces that can be encoded on its own."""
 
+_MARKED = r"[0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}][!,.:;?]$"
+"""A piece that ends in one mark after a letter or digit; not U+0130, whose lower case ends in an accent."""
+
 
 def _spaced(pieces: pa.Array, first: np.ndarray | bool = False) -> pa.Array:
     """Pieces with the blank that parts each from the one before; a text's first piece has none."""
@@ -75,6 +81,10 @@ class TextEncoder:
         for token, i in vocabulary.items():
             self.widths[i] = len(token.removesuffix("</w>"))
         self.blank = int(self.widths[self._encode([" a"])[0]].sum()) - 1  # 0 if blanks leave no ids
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        read = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self.ignores_case = read(ascii_uppercase) == ascii_lowercase
+        self.line_break = " " if read("a\nb") == "a b" else " \n"
         self._forget()
 
     def _forget(self) -> None:
@@ -119,6 +129,23 @@ class TextEncoder:
             self.runs.extend(fresh, np.concatenate(found), np.array([len(f) for f in found]))
         return self.runs.find(coded.dictionary)[coded.indices.to_numpy()]
 
+    def _piece_ids(self, pieces: pa.Array) -> tuple[np.ndarray, pa.LargeListArray]:
+        """Whether each distinct piece can be encoded on its own, and the ids of those that can."""
+        lower = pc.ascii_lower(pieces)
+        usual = pa.scalar(True)  # added tokens are not parted, and count as such in one case only
+        for token in self.added:
+            usual = pc.and_not(usual, pc.match_substring(lower, token))
+        marked = pc.and_(usual, pc.match_substring_regex(pieces, _MARKED))
+        if self.ignores_case:  # beyond ASCII, a letter may merge with the accent after it in one case only
+            pieces = pc.if_else(pc.and_(usual, pc.string_is_ascii(pieces)), lower, pieces)
+        words = pc.if_else(marked, pc.utf8_slice_codeunits(pieces, 0, -1), pieces).dictionary_encode()
+        numbers = self._word_numbers(words.dictionary)[words.indices.to_numpy()]
+        marks = self._run_numbers(pc.if_else(marked, pc.utf8_slice_codeunits(pieces, -1), ""))
+        starts = np.concatenate([self.words.ends, self.runs.ends[1:] + self.words.ends[-1]])
+        known = pa.LargeListArray.from_arrays(starts, np.concatenate([self.words.flat, self.runs.flat]))
+        found = known.take(pa.array(np.stack([np.maximum(numbers, 0), marks + len(self.words.texts)], axis=1).ravel()))
+        return numbers >= 0, pa.LargeListArray.from_arrays(found.offsets[::2], found.flatten())
+
     def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and each text's end points in them; null reads as empty."""
         if self.words.texts.nbytes + self.runs.texts.nbytes > KNOWN_BYTES:
@@ -126,14 +153,15 @@ class TextEncoder:
         if not len(texts):
             return np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
         texts = pc.fill_null(pa.array(texts, pa.string()), "")
-        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", self.line_break), " ")
         bounds = pieces.offsets.to_numpy().astype(np.int64)
         coded = pieces.flatten().dictionary_encode()
-        numbers = self._word_numbers(coded.dictionary)[coded.indices.to_numpy()]
+        alone, known = self._piece_ids(coded.dictionary)
+        numbers = coded.indices.to_numpy().astype(np.int64)
 
         # A token may reach over a blank next to a piece that is not whole, so those
         # pieces are encoded with their neighbours, and so is a text's first one.
-        whole = numbers >= 0
+        whole = alone[numbers]
         heads = whole.copy()
         heads[1:] &= whole[:-1]
         heads[bounds[:-1]] = True
@@ -141,14 +169,14 @@ class TextEncoder:
         first = np.zeros(len(numbers), dtype=bool)
         first[bounds[:-1]] = True
         numbers, sizes = numbers[at[:-1]], np.diff(at)
-        own = first[at[:-1]] | (sizes > 1) | (numbers < 0)
+        own = first[at[:-1]] | (sizes > 1) | ~whole[at[:-1]]
         held = np.flatnonzero(np.repeat(own, sizes))  # pieces of those runs
         parts = _spaced(coded.dictionary.take(coded.indices.take(pa.array(held))), first[held])
         runs = _joined(parts, np.append(0, np.cumsum(sizes[own])))
-        numbers[own] = self._run_numbers(pa.array(runs, pa.string())) + len(self.words.texts)  # runs come after all words
+        numbers[own] = self._run_numbers(pa.array(runs, pa.string())) + len(known)  # runs come after all pieces
 
-        starts = np.concatenate([self.words.ends, self.runs.ends[1:] + self.words.ends[-1]])
-        known = pa.LargeListArray.from_arrays(starts, np.concatenate([self.words.flat, self.runs.flat]))
+        starts = np.concatenate([known.offsets.to_numpy(), self.runs.ends[1:] + len(known.values)])
+        known = pa.LargeListArray.from_arrays(starts, np.concatenate([known.values.to_numpy(), self.runs.flat]))
         found = known.take(pa.array(numbers))
         return found.flatten().to_numpy(), found.offsets.to_numpy()[np.searchsorted(at, bounds)]
 

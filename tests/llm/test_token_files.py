@@ -31,6 +31,21 @@ def test_remembered_words_give_the_ids_of_whole_texts(data_root):
             assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_encoded_once_for_all_marks_and_cases(monkeypatch):
+    learned = []
+    learn = TextEncoder._learn_words
+    monkeypatch.setattr(TextEncoder, "_learn_words", lambda self, fresh: (learned.extend(fresh.to_pylist()), learn(self, fresh)))
+    texts = ["x zebra Zebra, zebra. ZEBRA!\nzebra; zebra?! (zebra).", "x zebra: <|ENDOFTEXT|> <|endoftext|>. W\u030aa w\u030aa, Été. été İ. aİ, x"]
+    for name, times in (("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 4)):
+        learned.clear()
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        ids, ends = TextEncoder(path).encode(texts)
+        plain = Tokenizer.from_file(path)
+        for text, a, b in zip(texts, ends[:-1], ends[1:]):
+            assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert sum(word.strip().lower() == "zebra" for word in learned) == times
+
+
 def test_remembered_words_take_little_memory():
     tool = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = [" ".join(f"w{i + k}" for k in range(1000)) for i in range(0, 100_000, 1000)]
